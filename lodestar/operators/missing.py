@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.columns import guarded_corr, quoted
+from lodestar.functions.columns import quoted
+from lodestar.functions.moments import pairwise_correlation
 from lodestar.functions.quantiles import column_percentiles
 from lodestar.operators.profile import is_numeric, rows_of
 
@@ -43,19 +44,11 @@ def missing_correlation(df: DataFrame) -> DataFrame:
     that are null in some rows but not in all."""
     counts, total = null_counts(df), df.count()
     cols = [c for c in df.columns if 0 < counts[c] < total]
+    if len(cols) < 2:
+        return df.sparkSession.createDataFrame([], "col_a string, col_b string, corr double")
     flags = df.select(*[quoted(c).isNull().cast("int").alias(c) for c in cols])
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    if not pairs:
-        schema = "col_a string, col_b string, corr double"
-        return df.sparkSession.createDataFrame([], schema)
-    aggs = [guarded_corr(quoted(cols[i]), quoted(cols[j]))[1].alias(f"r_{i}_{j}") for i, j in pairs]
-    agg = flags.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        for a, b in ((i, j), (j, i)):
-            structs.append(F.struct(F.lit(cols[a]).alias("col_a"), F.lit(cols[b]).alias("col_b"),
-                                    F.col(f"r_{i}_{j}").alias("corr")))
-    return agg.select(rows_of(structs)).select("r.*")
+    corr = pairwise_correlation(flags, cols)
+    return corr.filter(F.col("col_a") != F.col("col_b")).select("col_a", "col_b", "corr")
 
 
 def missing_vs_target(df: DataFrame, target: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodestar.functions.columns import guarded_corr, quoted
+from lodestar.functions.columns import quoted
+from lodestar.functions.moments import pairwise_correlation
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -169,19 +170,8 @@ def variation_ranking(df: DataFrame, cols: list[str], threshold: float = 35.0) -
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pairwise-complete Pearson correlation for every ordered pair of columns
-    (diagonal included), from one aggregate over the unordered pairs."""
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    aggs = []
-    for i, j in pairs:
-        n, corr = guarded_corr(quoted(cols[i]), quoted(cols[j]))
-        aggs += [n.alias(f"n_{i}_{j}"), corr.alias(f"r_{i}_{j}")]
-    agg = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        for a, b in {(i, j), (j, i)}:
-            structs.append(F.struct(F.lit(cols[a]).alias("col_a"), F.lit(cols[b]).alias("col_b"),
-                                    F.col(f"n_{i}_{j}").alias("n"), F.col(f"r_{i}_{j}").alias("corr")))
-    return agg.select(rows_of(structs)).select("r.*")
+    (diagonal included), from one scan (see ``functions.moments``)."""
+    return pairwise_correlation(df, cols)
 
 
 def correlated_columns(matrix: DataFrame, cols: list[str], corr_th: float = 0.70) -> DataFrame:
