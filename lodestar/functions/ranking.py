@@ -70,3 +70,17 @@ def with_running_sum(df: DataFrame, order_cols: list, value: str | Column,
     out = (s.join(F.broadcast(offsets), "_ord_part")
              .withColumn(name, F.col("_ord_off") + F.coalesce(F.sum("_ord_v").over(inner), F.lit(0))))
     return out.drop("_ord_id", "_ord_part", "_ord_pos", "_ord_off", "_ord_v")
+
+
+def with_group_position(df: DataFrame, group_cols: list[str], order_cols: list,
+                        name: str = "position", size_name: str = "group_size") -> DataFrame:
+    """1-based position of each row inside its group in ``order_cols`` order,
+    plus the group size, without a window that holds a whole group: the
+    global position in (group, order) order minus the rows of earlier groups.
+    """
+    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(size_name))
+    offsets = with_running_sum(sizes, [F.col(c) for c in group_cols], size_name, "_grp_off",
+                               inclusive=False)
+    ranked = with_row_number(df, [F.col(c) for c in group_cols] + list(order_cols), "_grp_pos")
+    out = ranked.join(offsets.select(*group_cols, size_name, "_grp_off"), group_cols)
+    return out.withColumn(name, F.col("_grp_pos") - F.col("_grp_off")).drop("_grp_pos", "_grp_off")
