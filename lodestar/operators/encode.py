@@ -8,6 +8,7 @@ DataFrame and on rows it never saw.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -71,7 +72,9 @@ class LabelEncoder:
 
 
 def level_name(col: str, level) -> str:
-    return f"{col}_{level}"
+    """``col_level`` with characters other than letters, digits and '_'
+    replaced by '_', so the name is a plain identifier."""
+    return re.sub(r"[^0-9A-Za-z_]", "_", f"{col}_{level}")
 
 
 @dataclass

@@ -19,6 +19,12 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Constraint inference grows exponentially on projections with many
+    # coalesced columns (wide feature tables); the jobs do not rely on it.
+    "spark.sql.constraintPropagation.enabled": "false",
+    # Local sessions run everything in the driver JVM; the 1 GB default is too
+    # small for model fitting. Ignored when the JVM is already running.
+    "spark.driver.memory": "12g",
 }
 
 
