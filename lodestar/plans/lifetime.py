@@ -5,10 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lodestar.functions.quantiles import bin_by_edges, check_distinct_edges, column_percentiles
+from lodestar.functions.ranking import with_row_number
+from lodestar.operators import clv
 from lodestar.operators import lifetime as lt
 from lodestar.session import checkpoint_dir
-from lodestar.sources import read_table
+from lodestar.sources import read_table, write_table
 
 LIFETIME_AS_OF = datetime(2023, 12, 24)
 
@@ -76,3 +80,88 @@ EXPECTED_ORDER_VALUE_SQL = f"""
 SELECT customer_id, 3.0 * (20.0 + frequency * monetary) / (3.0 * frequency + 4.0 - 1) AS expected_average_profit
 FROM ({LIFETIME_SUMMARY_SQL}) s
 """
+
+
+# --- Purchase-count and order-value models ---------------------------------
+
+
+BGNBD_PENALIZER = 0.001
+GAMMA_GAMMA_PENALIZER = 0.01
+WEEKS_PER_MONTH = 4.345
+DISCOUNT_RATE = 0.01
+SEGMENT_LABELS = ["D", "C", "B", "A"]
+
+
+def bgnbd_fit(spark: SparkSession, data_dir: str, penalizer: float = BGNBD_PENALIZER) -> DataFrame:
+    """BG/NBD parameters (r, alpha, a, b) fitted to the repeat-customer summary."""
+    m = clv.fit_bgnbd(materialised_summary(spark, data_dir), penalizer=penalizer)
+    return spark.createDataFrame([(m.r, m.alpha, m.a, m.b)], "r double, alpha double, a double, b double")
+
+
+def gamma_gamma_fit(spark: SparkSession, data_dir: str, penalizer: float = GAMMA_GAMMA_PENALIZER) -> DataFrame:
+    """Gamma-gamma parameters (p, q, v) fitted to invoice counts and mean spend."""
+    m = clv.fit_gamma_gamma(materialised_summary(spark, data_dir), penalizer=penalizer)
+    return spark.createDataFrame([(m.p, m.q, m.v)], "p double, q double, v double")
+
+
+def expected_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected purchases of every repeat customer in the next 1, 4 and 12
+    weeks, ranked by the 12-week figure; the top ten are ranks 1-10 and the
+    company total is the column sum."""
+    summary = materialised_summary(spark, data_dir)
+    model = clv.fit_bgnbd(summary, penalizer=BGNBD_PENALIZER)
+    out = summary.select("customer_id", *[clv.expected_purchases(model, w).alias(f"expected_{w}w")
+                                          for w in (1, 4, 12)])
+    ranked = with_row_number(out, [F.col("expected_12w").desc(), F.col("customer_id")], "rank")
+    return ranked.select("customer_id", "expected_1w", "expected_4w", "expected_12w",
+                         F.col("rank").cast("int").alias("rank"))
+
+
+def purchase_fit_check(spark: SparkSession, data_dir: str, max_count: int = 10) -> DataFrame:
+    """Customers per purchase count: actual against the number the fitted
+    purchase model expects (sum of each customer's model probability); the
+    last count collects everything above."""
+    summary = materialised_summary(spark, data_dir)
+    model = clv.fit_bgnbd(summary, penalizer=BGNBD_PENALIZER)
+    probs = summary.select(F.col("frequency"), clv.purchase_count_probabilities(model, max_count).alias("p"))
+    expected = probs.select(F.posexplode("p").alias("frequency", "prob")).groupBy("frequency") \
+                    .agg(F.sum("prob").alias("expected"))
+    n = summary.count()
+    tail = expected.agg(F.sum("expected")).first()[0] or 0.0
+    capped = F.least(F.col("frequency"), F.lit(max_count)).cast("int")
+    actual = summary.groupBy(capped.alias("frequency")).agg(F.count(F.lit(1)).alias("actual"))
+    # Probability mass above max_count goes to the last bucket.
+    expected = expected.withColumn("expected", F.when(F.col("frequency") == max_count,
+                                                      F.col("expected") + F.lit(n - tail))
+                                   .otherwise(F.col("expected")))
+    grid = spark.range(0, max_count + 1).select(F.col("id").cast("int").alias("frequency"))
+    return (grid.join(actual, "frequency", "left").join(expected, "frequency", "left")
+                .select("frequency", F.coalesce("actual", F.lit(0)).cast("long").alias("actual"),
+                        F.coalesce("expected", F.lit(0.0)).alias("expected")))
+
+
+def lifetime_value_segmentation(spark: SparkSession, data_dir: str, months: int = 3,
+                                output: str | None = None) -> DataFrame:
+    """Three-month customer lifetime value of every repeat customer and its
+    quartile segment (D lowest to A): expected order value times discounted
+    expected purchases per month."""
+    summary = materialised_summary(spark, data_dir)
+    bg = clv.fit_bgnbd(summary, penalizer=BGNBD_PENALIZER)
+    gg = clv.fit_gamma_gamma(summary, penalizer=GAMMA_GAMMA_PENALIZER)
+    horizon = [clv.expected_purchases(bg, WEEKS_PER_MONTH * i) for i in range(months + 1)]
+    value = lt.expected_average_profit(gg.p, gg.q, gg.v)
+    clv_expr = F.lit(0.0)
+    for i in range(1, months + 1):
+        step = horizon[i] - (horizon[i - 1] if i > 1 else F.lit(0.0))
+        clv_expr = clv_expr + value * step / F.lit((1 + DISCOUNT_RATE) ** i)
+    scored = summary.select("customer_id", "recency", "t", "frequency", "monetary",
+                            value.alias("expected_average_profit"), clv_expr.alias("clv")).checkpoint(eager=True)
+    edges = column_percentiles(scored, ["clv"], [0, .25, .5, .75, 1])["clv"]
+    if edges[0] is None:
+        return scored.withColumn("segment", F.lit(None).cast("string"))
+    check_distinct_edges(edges, "lifetime value quartiles")
+    labels = F.array(*[F.lit(s) for s in SEGMENT_LABELS])
+    result = scored.withColumn("segment", F.element_at(labels, bin_by_edges("clv", edges)))
+    if output:
+        write_table(result, output)
+    return result
