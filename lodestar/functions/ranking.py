@@ -1,12 +1,18 @@
 """Global ranks and running totals without an unpartitioned window.
 
 A window with an ``orderBy`` but no ``partitionBy`` moves every row into one
-task. These helpers give the same answers with the work spread out: rows are
-range-partitioned on the sort key (Spark samples the key to pick boundaries,
-so a heavy key value is split across partitions when the key has further
-columns), sorted inside each partition, and each partition learns its offset
-from a tiny table of per-partition counts or sums (one row per partition,
-so its broadcast size is bounded by the partition count).
+task. These helpers give the same answers with the work spread out: rows
+are put into ordered buckets by comparing the sort key with a few boundary
+keys (taken from a small sample, fixed on the driver), each bucket is
+numbered or summed by a window partitioned by the bucket, and each bucket
+learns its offset from a tiny table of per-bucket counts or sums (one row
+per bucket, so its broadcast size is bounded by the bucket count).
+
+The bucket of a row is a deterministic function of its key, so the answer
+is exact whatever boundaries the sample gives; the sample only balances the
+buckets. Sort keys that include a unique column (an id) also split a heavy
+key value across buckets. Order is ascending on every key column; negate a
+numeric column to rank it descending.
 """
 
 from __future__ import annotations
@@ -14,62 +20,76 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_POS_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
+_SAMPLE_PER_BUCKET = 20
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _cols(order_cols: list) -> list[Column]:
+    return [F.col(c) if isinstance(c, str) else c for c in order_cols]
 
 
-def _ordered(df: DataFrame, order_cols: list, num_partitions: int | None) -> DataFrame:
-    n = _partitions(df, num_partitions)
-    return (df.repartitionByRange(n, *order_cols)
-              .sortWithinPartitions(*order_cols)
-              .withColumn("_ord_id", F.monotonically_increasing_id())
-              .withColumn("_ord_part", F.shiftright("_ord_id", _POS_BITS))
-              .withColumn("_ord_pos", F.col("_ord_id").bitwiseAND((1 << _POS_BITS) - 1)))
+def _buckets(df: DataFrame, order_cols: list, num_partitions: int | None) -> tuple[DataFrame, list[str]]:
+    """``df`` with sort-key columns ``_rk_k0..`` and an ordered ``_rk_bucket``."""
+    n_buckets = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = _cols(order_cols)
+    keys = [f"_rk_k{i}" for i in range(len(cols))]
+    keyed = df.withColumns({k: c for k, c in zip(keys, cols)})
+    n = keyed.count()
+    bounds: list[tuple] = []
+    if n > 0 and n_buckets > 1:
+        fraction = min(1.0, _SAMPLE_PER_BUCKET * n_buckets / n)
+        sample = [tuple(r) for r in keyed.select(*keys).sample(False, fraction, seed=17).dropna().collect()]
+        sample.sort()
+        picks = {sample[int(len(sample) * i / n_buckets)] for i in range(1, n_buckets)} if sample else set()
+        bounds = sorted(picks)
+    bucket = F.lit(0)
+    for b in bounds:
+        bucket = bucket + F.when(_greater(keys, b), 1).otherwise(0)
+    return keyed.withColumn("_rk_bucket", bucket), keys
+
+
+def _greater(keys: list[str], bound: tuple) -> Column:
+    """Lexicographic ``(k0, k1, ...) > bound``; a null key sorts first."""
+    expr = F.lit(False)
+    for k, v in reversed(list(zip(keys, bound))):
+        c = F.col(k)
+        expr = F.coalesce(c > F.lit(v), F.lit(False)) | (F.coalesce(c == F.lit(v), F.lit(False)) & expr)
+    return expr
+
+
+def _offsets(keyed: DataFrame, value: Column, name: str) -> DataFrame:
+    totals = keyed.groupBy("_rk_bucket").agg(F.sum(value).alias("_rk_t"))
+    before = Window.orderBy("_rk_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select("_rk_bucket", F.coalesce(F.sum("_rk_t").over(before), F.lit(0)).alias(name))
 
 
 def with_row_number(df: DataFrame, order_cols: list, name: str = "row_number",
                     num_partitions: int | None = None) -> DataFrame:
-    """Add the 1-based position of each row in the total order ``order_cols``.
-
-    Ties in ``order_cols`` get distinct but arbitrary positions, so include a
-    key column for a reproducible order.
-    """
-    s = _ordered(df, order_cols, num_partitions)
-    counts = s.groupBy("_ord_part").agg(F.count(F.lit(1)).alias("_ord_n"))
-    before = Window.orderBy("_ord_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_ord_part", F.coalesce(F.sum("_ord_n").over(before), F.lit(0))
-                            .alias("_ord_off"))
-    out = s.join(F.broadcast(offsets), "_ord_part")
-    out = out.withColumn(name, (F.col("_ord_off") + F.col("_ord_pos") + 1).cast("long"))
-    return out.drop("_ord_id", "_ord_part", "_ord_pos", "_ord_off")
+    """Add the 1-based position of each row in the ascending order
+    ``order_cols``. Ties get distinct but arbitrary positions, so include a
+    key column for a reproducible order."""
+    keyed, keys = _buckets(df, order_cols, num_partitions)
+    offsets = _offsets(keyed, F.lit(1), "_rk_off")
+    inner = Window.partitionBy("_rk_bucket").orderBy(*keys)
+    out = keyed.join(F.broadcast(offsets), "_rk_bucket").withColumn(
+        name, (F.col("_rk_off") + F.row_number().over(inner)).cast("long"))
+    return out.drop("_rk_bucket", "_rk_off", *keys)
 
 
 def with_running_sum(df: DataFrame, order_cols: list, value: str | Column,
                      name: str = "running_sum", inclusive: bool = True,
                      num_partitions: int | None = None) -> DataFrame:
-    """Add the running total of ``value`` in the order ``order_cols``.
-
-    ``order_cols`` should identify rows uniquely (for example a value column
-    after aggregating counts per distinct value). ``inclusive=False`` gives the
-    total of the rows strictly before.
-    """
+    """Add the running total of ``value`` in the ascending order
+    ``order_cols``, which should identify rows uniquely (for example a value
+    column after aggregating counts per distinct value). ``inclusive=False``
+    gives the total of the rows strictly before."""
     v = F.col(value) if isinstance(value, str) else value
-    s = _ordered(df.withColumn("_ord_v", v), order_cols, num_partitions)
-    totals = s.groupBy("_ord_part").agg(F.sum("_ord_v").alias("_ord_t"))
-    before = Window.orderBy("_ord_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_ord_part", F.coalesce(F.sum("_ord_t").over(before), F.lit(0))
-                            .alias("_ord_off"))
+    keyed, keys = _buckets(df.withColumn("_rk_v", v), order_cols, num_partitions)
+    offsets = _offsets(keyed, F.col("_rk_v"), "_rk_off")
     frame_end = 0 if inclusive else -1
-    inner = (Window.partitionBy("_ord_part").orderBy("_ord_pos")
-             .rowsBetween(Window.unboundedPreceding, frame_end))
-    out = (s.join(F.broadcast(offsets), "_ord_part")
-             .withColumn(name, F.col("_ord_off") + F.coalesce(F.sum("_ord_v").over(inner), F.lit(0))))
-    return out.drop("_ord_id", "_ord_part", "_ord_pos", "_ord_off", "_ord_v")
+    inner = Window.partitionBy("_rk_bucket").orderBy(*keys).rowsBetween(Window.unboundedPreceding, frame_end)
+    out = keyed.join(F.broadcast(offsets), "_rk_bucket").withColumn(
+        name, F.col("_rk_off") + F.coalesce(F.sum("_rk_v").over(inner), F.lit(0)))
+    return out.drop("_rk_bucket", "_rk_off", "_rk_v", *keys)
 
 
 def with_group_position(df: DataFrame, group_cols: list[str], order_cols: list,

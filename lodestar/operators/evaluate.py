@@ -88,8 +88,8 @@ def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     p, n = totals["p"], totals["n"]
     per = df.groupBy(F.col(score).cast("double").alias("threshold")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg"))
-    run = with_running_sum(per, [F.col("threshold").desc()], "_pos", "_tp")
-    run = with_running_sum(run, [F.col("threshold").desc()], "_neg", "_fp")
+    run = with_running_sum(per, [-F.col("threshold")], "_pos", "_tp")
+    run = with_running_sum(run, [-F.col("threshold")], "_neg", "_fp")
     curve = run.select("threshold",
                        (F.col("_fp") / F.lit(float(n)) if n else F.lit(None).cast("double")).alias("fpr"),
                        (F.col("_tp") / F.lit(float(p)) if p else F.lit(None).cast("double")).alias("tpr"))

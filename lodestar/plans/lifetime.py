@@ -112,7 +112,7 @@ def expected_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     model = clv.fit_bgnbd(summary, penalizer=BGNBD_PENALIZER)
     out = summary.select("customer_id", *[clv.expected_purchases(model, w).alias(f"expected_{w}w")
                                           for w in (1, 4, 12)])
-    ranked = with_row_number(out, [F.col("expected_12w").desc(), F.col("customer_id")], "rank")
+    ranked = with_row_number(out, [-F.col("expected_12w"), F.col("customer_id")], "rank")
     return ranked.select("customer_id", "expected_1w", "expected_4w", "expected_12w",
                          F.col("rank").cast("int").alias("rank"))
 

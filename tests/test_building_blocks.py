@@ -110,3 +110,13 @@ def test_label_and_one_hot_encoders(spark):
     out = oh.transform(df).orderBy("id").toPandas()
     assert oh.output_columns() == ["c_2", "c_3"]
     assert out[["c_2", "c_3"]].values.tolist() == [[0, 0], [0, 1], [0, 0], [1, 0]]
+
+
+def test_row_numbers_stay_a_permutation_when_materialised(spark):
+    # many ties in the sort key and every column needed downstream
+    rows = [(i, i % 7, f"v{i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, k long, s string").repartition(6)
+    ranked = with_row_number(df, [F.col("k")], "rn", num_partitions=4).persist()
+    got = ranked.agg(F.count("*"), F.count_distinct("rn"), F.min("rn"), F.max("rn")).first()
+    assert tuple(got) == (3000, 3000, 1, 3000)
+    ranked.unpersist()
