@@ -51,10 +51,11 @@ def split_transactions(lines: DataFrame, invoice: str = "invoice", quantity: str
                        price: str = "price") -> tuple[DataFrame, DataFrame]:
     """Return ``(clean, rejected)``: clean lines with their total, and rejected
     lines with a ``reason`` column. Every input row lands in exactly one."""
-    tagged = lines.withColumn("reason", reject_reason(lines, invoice))
-    clean = (tagged.filter(F.col("reason").isNull()).drop("reason")
-                   .withColumn("total", F.col(quantity) * F.col(price)))
-    rejected = tagged.filter(F.col("reason").isNotNull())
+    # The clean side is a plain conjunction of null checks and a substring
+    # test, which Parquet can push down; the rejected side carries the reason.
+    clean = clean_transactions(lines, invoice, quantity, price)
+    rejected = (lines.withColumn("reason", reject_reason(lines, invoice))
+                     .filter(F.col("reason").isNotNull()))
     return clean, rejected
 
 

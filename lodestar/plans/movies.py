@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import recommend as rc
 from lodestar.operators.sampling import sample_keys
+from lodestar.session import checkpoint_dir
 from lodestar.sources import read_table
 
 MIN_COUNT = 1000
@@ -23,6 +24,13 @@ def rating_matrix(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT
     return rc.rating_matrix(ratings, movies, min_count).select("user_id", "title", "rating")
 
 
+def materialised_matrix(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """The rating matrix written once to the checkpoint folder: the
+    recommenders read it in two branches (the seed's row and everyone else)."""
+    checkpoint_dir(spark)
+    return rating_matrix(spark, data_dir, min_count).checkpoint(eager=True)
+
+
 def most_rated_title(spark: SparkSession, data_dir: str) -> str | None:
     """The title with the most rating rows (ties to the smaller title)."""
     ratings, movies = _tables(spark, data_dir)
@@ -55,7 +63,7 @@ def item_based_recommendation(spark: SparkSession, data_dir: str, title: str | N
     """
     if title is None:
         title = most_rated_title(spark, data_dir)
-    return rc.item_recommend(rating_matrix(spark, data_dir, min_count), title, k)
+    return rc.item_recommend(materialised_matrix(spark, data_dir, min_count), title, k)
 
 
 def target_user(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT,
@@ -77,7 +85,7 @@ def similar_users(spark: SparkSession, data_dir: str, user_id: int | None = None
     their rating correlation."""
     if user_id is None:
         user_id = target_user(spark, data_dir, min_count)
-    return rc.user_candidates(rating_matrix(spark, data_dir, min_count), user_id, ratio)
+    return rc.user_candidates(materialised_matrix(spark, data_dir, min_count), user_id, ratio)
 
 
 def user_based_recommendation(spark: SparkSession, data_dir: str, user_id: int | None = None,
@@ -87,7 +95,7 @@ def user_based_recommendation(spark: SparkSession, data_dir: str, user_id: int |
     if user_id is None:
         user_id = target_user(spark, data_dir, min_count)
     ratings, movies = _tables(spark, data_dir)
-    matrix = rc.rating_matrix(ratings, movies, min_count)
+    matrix = materialised_matrix(spark, data_dir, min_count)
     return rc.user_recommend(matrix, ratings, movies, user_id, ratio, cor_th, score)
 
 
