@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,3 +116,32 @@ WHERE invoice IS NOT NULL AND stock_code IS NOT NULL AND description IS NOT NULL
   AND customer_id IS NOT NULL AND country IS NOT NULL AND loaded_at IS NOT NULL
   AND NOT contains(invoice, 'C')
 """
+
+
+def segments_at(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    """RFM segments as they stood at ``as_of``: only lines invoiced before it count."""
+    lines = cu.clean_transactions(read_table(spark, data_dir, "invoice_lines"))
+    lines = lines.filter(F.col("invoice_date") < F.lit(as_of).cast("timestamp_ntz"))
+    checkpoint_dir(spark)
+    metrics = cu.rfm_metrics(lines, as_of).checkpoint(eager=True)
+    return cu.rfm_segments(cu.rfm_scores(metrics))
+
+
+def segment_migration(spark: SparkSession, data_dir: str, as_of: datetime = RFM_AS_OF,
+                      days_before: int = 90) -> DataFrame:
+    """Each customer's RFM segment now and ``days_before`` days earlier, with
+    the direction of the move: 'new' (no segment before), 'up', 'down' or
+    'same' by the sum of recency and frequency scores. Segments drifting
+    down flag customers to win back."""
+    before = segments_at(spark, data_dir, as_of - timedelta(days=days_before)).select(
+        "customer_id", F.col("segment").alias("segment_before"),
+        (F.col("recency_score") + F.col("frequency_score")).alias("score_before"))
+    now = segments_at(spark, data_dir, as_of).select(
+        "customer_id", F.col("segment").alias("segment_now"),
+        (F.col("recency_score") + F.col("frequency_score")).alias("score_now"))
+    joined = now.join(before, "customer_id", "left")
+    move = (F.when(F.col("score_before").isNull(), "new")
+             .when(F.col("score_now") > F.col("score_before"), "up")
+             .when(F.col("score_now") < F.col("score_before"), "down").otherwise("same"))
+    return joined.select("customer_id", "segment_before", "segment_now",
+                         F.col("score_before").cast("int"), F.col("score_now").cast("int"), move.alias("move"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,3 +165,28 @@ def lifetime_value_segmentation(spark: SparkSession, data_dir: str, months: int
     if output:
         write_table(result, output)
     return result
+
+
+def purchase_holdout_check(spark: SparkSession, data_dir: str, holdout_weeks: int = 12,
+                           as_of: datetime = LIFETIME_AS_OF, max_count: int = 10) -> DataFrame:
+    """Calibration/holdout check of the purchase-count model: fitted on the
+    lines before ``as_of - holdout_weeks``, its expected purchases in the
+    holdout weeks against the invoices repeat customers actually placed
+    there, averaged per calibration purchase count (capped at ``max_count``)."""
+    cut = as_of - timedelta(weeks=holdout_weeks)
+    raw = read_table(spark, data_dir, "invoice_lines")
+    cut_lit, end_lit = F.lit(cut).cast("timestamp_ntz"), F.lit(as_of).cast("timestamp_ntz")
+    lines = lt.lifetime_lines(raw.filter(F.col("invoice_date") < cut_lit))
+    checkpoint_dir(spark)
+    summary = lt.lifetime_summary(lines, cut).checkpoint(eager=True)
+    model = clv.fit_bgnbd(summary, penalizer=BGNBD_PENALIZER)
+    later = lt.lifetime_lines(raw.filter((F.col("invoice_date") >= cut_lit) & (F.col("invoice_date") < end_lit)))
+    actual = later.groupBy("customer_id").agg(F.count_distinct("invoice").alias("actual"))
+    scored = (summary.select("customer_id", "frequency",
+                             clv.expected_purchases(model, float(holdout_weeks)).alias("expected"))
+                     .join(actual, "customer_id", "left")
+                     .withColumn("actual", F.coalesce("actual", F.lit(0))))
+    bucket = F.least(F.col("frequency"), F.lit(max_count)).cast("int")
+    return scored.groupBy(bucket.alias("frequency")).agg(
+        F.count(F.lit(1)).alias("customers"), F.avg("expected").alias("mean_expected"),
+        F.avg("actual").alias("mean_actual"))

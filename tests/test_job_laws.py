@@ -129,3 +129,19 @@ def test_roc_curve_and_grid_search(spark, sf001):
     assert roc.fpr.iloc[-1] == 1 and roc.tpr.iloc[-1] == 1
     grid = neighbours.grid_search(spark, sf001).toPandas()
     assert sorted(grid.k) == list(range(2, 50)) and grid.best.sum() == 1
+
+
+def test_segment_migration_ends_in_the_current_segments(spark, sf001):
+    from lodestar.plans import customers
+    moves = customers.segment_migration(spark, sf001).toPandas().set_index("customer_id")
+    current = customers.rfm_segmentation(spark, sf001).toPandas().set_index("customer_id")
+    assert set(moves.index) == set(current.index)
+    assert (moves.loc[current.index, "segment_now"] == current["segment"]).all()
+    assert set(moves["move"]) <= {"new", "up", "down", "same"}
+    assert (moves["segment_before"].isna() == (moves["move"] == "new")).all()
+
+
+def test_purchase_holdout_check_counts_calibration_customers(spark, sf001):
+    out = lifetime.purchase_holdout_check(spark, sf001).toPandas()
+    assert (out.mean_expected >= 0).all() and (out.mean_actual >= 0).all()
+    assert out.customers.sum() > 0 and out.frequency.min() >= 2
