@@ -32,8 +32,9 @@ def two_valued_text_columns(df: DataFrame, cols: list[str] | None = None) -> lis
 
 def sorted_levels(df: DataFrame, cols: list[str]) -> dict[str, list]:
     """Distinct non-null values per column in ascending order (numbers
-    numerically). Used only for low-cardinality columns: the vocabulary is
-    the fitted state."""
+    numerically). Callers pass low-cardinality columns only (categorical by
+    role, or merged by ``RareEncoder``), so the vocabulary, which is the
+    fitted state, stays small."""
     if not cols:
         return {}
     row = df.agg(*[F.array_sort(F.collect_set(quoted(c))).alias(f"v{i}") for i, c in enumerate(cols)]).first()
