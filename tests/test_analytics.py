@@ -133,3 +133,18 @@ def test_gradient_path_matches_step_by_step(spark):
     assert last["b"] == pytest.approx(b, rel=1e-9) and last["w"] == pytest.approx(w, rel=1e-9)
     assert last["mse"] == pytest.approx(((b + w * x - y) ** 2).mean(), rel=1e-9)
     assert (np.diff(path["mse"]) <= 1e-9).all()
+
+
+def test_isolated_points_keep_their_neighbours(spark):
+    # a fine grid leaves far-away points with no candidate in their own block
+    x, ids = _points(300, 3, 9)
+    x[:3] = [[40.0, 40.0, 40.0], [-35.0, 0.0, 0.0], [0.0, 50.0, -50.0]]
+    cols = ["f0", "f1", "f2"]
+    df = spark.createDataFrame(pd.DataFrame(x, columns=cols).assign(id=ids))
+    got = nearest_neighbours(df, df, "id", cols, 4, exclude_self=True, cell_target=1).toPandas()
+    assert got.groupby("qid").size().to_dict() == {int(i): 4 for i in ids}
+    d2 = ((x[:, None, :] - x[None, :, :]) ** 2).sum(-1)
+    by_q = got.sort_values(["qid", "rank"]).groupby("qid")["rid"].apply(list).to_dict()
+    for qi in range(3):
+        order = [j for j in sorted(range(len(x)), key=lambda j: (d2[qi, j], ids[j])) if j != qi]
+        assert by_q[int(ids[qi])] == [int(ids[j]) for j in order[:4]]
