@@ -148,3 +148,11 @@ def test_isolated_points_keep_their_neighbours(spark):
     for qi in range(3):
         order = [j for j in sorted(range(len(x)), key=lambda j: (d2[qi, j], ids[j])) if j != qi]
         assert by_q[int(ids[qi])] == [int(ids[j]) for j in order[:4]]
+
+
+def test_tukey_with_two_groups_equals_pooled_t(spark):
+    df, _ = _groups(spark)
+    p_t = st.test_t(df, "x", "g", "a", "b").first()["p_value"]
+    row = st.test_tukey(df, "x", "g").first()
+    assert row["p_adj"] == pytest.approx(p_t, abs=2e-4)
+    assert row["lower"] < row["meandiff"] < row["upper"]
