@@ -10,9 +10,13 @@ columns with very many distinct values.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.functions.ranking import with_row_number
+
 
 def percentile_expr(col: str | Column, ps: list[float], approx: bool = False,
                     accuracy: int = 100000) -> Column:
@@ -84,3 +88,30 @@ def right_closed_bin(x: str | Column, edges: list[float], labels: list[str]) ->
     for lo, hi, label in reversed(list(zip(edges, edges[1:], labels))):
         expr = F.when((c > F.lit(lo)) & (c <= F.lit(hi)), F.lit(label)).otherwise(expr)
     return expr
+
+
+def ranked_percentiles(df: DataFrame, col: str, ps: list[float]) -> list[float | None]:
+    """Exact percentiles (same interpolation as ``percentile``) for columns
+    with about one distinct value per row, such as spend per customer.
+
+    Values are numbered in sorted order by the distributed ranking, and only
+    the two order statistics around each position ``p * (n - 1)`` are
+    fetched, so no task holds all distinct values.
+    """
+    vals = df.select(F.col(col).cast("double").alias("_q")).filter(F.col("_q").isNotNull())
+    n = vals.count()
+    if n == 0:
+        return [None] * len(ps)
+    need = set()
+    for p in ps:
+        pos = (n - 1) * p
+        need.update({math.floor(pos) + 1, math.ceil(pos) + 1})
+    ranked = with_row_number(vals, [F.col("_q")], "_r")
+    got = {r["_r"]: r["_q"] for r in ranked.filter(F.col("_r").isin(sorted(need))).collect()}
+    out = []
+    for p in ps:
+        pos = (n - 1) * p
+        lo, hi = math.floor(pos), math.ceil(pos)
+        a, b = got[lo + 1], got[hi + 1]
+        out.append(a if lo == hi else (hi - pos) * a + (pos - lo) * b)
+    return out

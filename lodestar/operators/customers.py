@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.columns import no_nulls
-from lodestar.functions.quantiles import bin_by_edges, check_distinct_edges, column_percentiles
+from lodestar.functions.quantiles import bin_by_edges, check_distinct_edges, ranked_percentiles
 from lodestar.functions.ranking import with_row_number
 
 # Segment names for (recency score, frequency score), as used by marketing
@@ -83,17 +83,18 @@ def rank_edges(n: int, q: int) -> list[float]:
 def rfm_scores(metrics: DataFrame, customer: str = "customer_id", q: int = 5) -> DataFrame:
     """Quintile scores: recency reversed (5 = most recent), frequency on its
     rank (ties broken by lower customer id first), monetary on its value."""
+    # Recency has few distinct values (days), so the map-based percentile is
+    # small; spend has about one value per customer, so it is ranked instead.
+    ps = [i / q for i in range(q + 1)]
     stats = metrics.agg(F.count(F.lit(1)).alias("n"),
-                        F.percentile(F.col("recency").cast("double"),
-                                     [i / q for i in range(q + 1)]).alias("r"),
-                        F.percentile(F.col("monetary"), [i / q for i in range(q + 1)]).alias("m")).first()
+                        F.percentile(F.col("recency").cast("double"), ps).alias("r")).first()
     n = stats["n"]
     if n == 0:
         return (metrics.withColumn("recency_score", F.lit(None).cast("int"))
                        .withColumn("frequency_score", F.lit(None).cast("int"))
                        .withColumn("monetary_score", F.lit(None).cast("int"))
                        .withColumn("rfm_score", F.lit(None).cast("string")))
-    r_edges, m_edges, f_edges = list(stats["r"]), list(stats["m"]), rank_edges(n, q)
+    r_edges, m_edges, f_edges = list(stats["r"]), ranked_percentiles(metrics, "monetary", ps), rank_edges(n, q)
     check_distinct_edges(r_edges, "recency")
     check_distinct_edges(f_edges, "frequency rank")
     check_distinct_edges(m_edges, "monetary")

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.functions.quantiles import bin_by_edges, check_distinct_edges, column_percentiles
+from lodestar.functions.quantiles import bin_by_edges, check_distinct_edges, ranked_percentiles
 from lodestar.functions.ranking import with_row_number
 from lodestar.operators import clv
 from lodestar.operators import lifetime as lt
@@ -156,7 +156,7 @@ def lifetime_value_segmentation(spark: SparkSession, data_dir: str, months: int
         clv_expr = clv_expr + value * step / F.lit((1 + DISCOUNT_RATE) ** i)
     scored = summary.select("customer_id", "recency", "t", "frequency", "monetary",
                             value.alias("expected_average_profit"), clv_expr.alias("clv")).checkpoint(eager=True)
-    edges = column_percentiles(scored, ["clv"], [0, .25, .5, .75, 1])["clv"]
+    edges = ranked_percentiles(scored, "clv", [0, .25, .5, .75, 1])
     if edges[0] is None:
         return scored.withColumn("segment", F.lit(None).cast("string"))
     check_distinct_edges(edges, "lifetime value quartiles")

@@ -120,3 +120,13 @@ def test_row_numbers_stay_a_permutation_when_materialised(spark):
     got = ranked.agg(F.count("*"), F.count_distinct("rn"), F.min("rn"), F.max("rn")).first()
     assert tuple(got) == (3000, 3000, 1, 3000)
     ranked.unpersist()
+
+
+def test_ranked_percentiles_equal_the_percentile_aggregate(spark):
+    from lodestar.functions.quantiles import ranked_percentiles
+    rng = np.random.default_rng(5)
+    vals = [float(v) for v in rng.normal(size=400).round(1)] + [None, None]
+    df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(5)
+    ps = [0.0, 0.2, 0.25, 0.5, 0.75, 0.99, 1.0]
+    expected = df.agg(F.percentile("x", ps)).first()[0]
+    assert ranked_percentiles(df, "x", ps) == pytest.approx(list(expected), rel=0, abs=1e-12)
