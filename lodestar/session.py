@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: zone-less timestamps compared in UTC, ANSI
 # arithmetic (guarded explicitly where a division can hit zero) and adaptive
@@ -46,19 +45,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Folder for lineage-cutting checkpoints and intermediate tables.
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when the setting is absent (a local session, as in tests) a fresh
-    scratch folder is created and registered.
+    Only a local session without that setting gets a fresh scratch folder;
+    elsewhere a missing setting is an error, because executors on other
+    machines could not read a folder of the driver's machine.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="lodestar-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="lodestar-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path for an intermediate table under the checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), name)
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder; later reads
+    survive lost executors and don't compute it again."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
