@@ -28,6 +28,11 @@ def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
     return docs.join(facts, same, "left").drop("doc_id_of", "text_key_of")
 
 
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is in ``ids``; rows without one stay."""
+    return docs.join(F.broadcast(ids) if ids.count() <= 10 * BROADCAST_ROWS else ids, "doc_id", "left_anti").select(*docs.columns)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. A column that is used inside a
     lambda can otherwise be computed again for every element."""
