@@ -37,8 +37,8 @@ class SecretRule:
 
 RULES = (
     SecretRule("assign", r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 2, 6),
-    SecretRule("access", r"AKIA[A-Z0-9]+", 0, 20),
-    SecretRule("hex", r"[0-9a-f]+", 0, 24),
+    SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
+    SecretRule("hex", r"[0-9a-f]{24,}"),
     SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
 )
 BASE_KINDS = ("assign", "access", "hex")
@@ -91,8 +91,9 @@ def candidates(docs: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
 
 def _matches(rule: SecretRule, order: int) -> Column:
     """Spans (start, order, kind, end) of a rule in ``text``, in code points. The text
-    is read as (gap, match) pairs, whose lengths add up to the positions."""
-    walk = F.lit(f"(?s)(.*?)({rule.pattern})")
+    is read as (gap, match) pairs, whose lengths add up to the positions. The last gap
+    reaches the end of the text, so that each character is passed once."""
+    walk = F.lit(f"(?s)(.*?)(?:({rule.pattern})|\\z)")
 
     def spans(lengths: Column) -> Column:
         def step(state: Column, x: Column) -> Column:
@@ -125,9 +126,8 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
     for order, rule in enumerate(rules):
         if trigram_query(rule.pattern):
             worth = F.array_contains("kinds", rule.kind)
-        else:  # a quick search for one long enough match comes before the positions
-            worth = F.col("text").rlike(f"{rule.pattern[:-1]}{{{rule.min_length},}}") if rule.pattern.endswith("]+") \
-                else F.col("text").isNotNull()
+        else:
+            worth = F.col("text").rlike(rule.pattern)
         found.append(F.when(F.coalesce(worth, F.lit(False)), _matches(rule, order)).otherwise(_no_spans()))
     return rows.select("doc_id", "text", F.array_sort(F.flatten(F.array(*found))).alias("spans"))
 
