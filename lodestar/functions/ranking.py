@@ -41,10 +41,16 @@ def _buckets(df: DataFrame, order_cols: list, num_partitions: int | None) -> tup
         sample.sort()
         picks = {sample[int(len(sample) * i / n_buckets)] for i in range(1, n_buckets)} if sample else set()
         bounds = sorted(picks)
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(_greater(keys, b), 1).otherwise(0)
-    return keyed.withColumn("_rk_bucket", bucket), keys
+    return keyed.withColumn("_rk_bucket", _search(keys, bounds, 0, len(bounds))), keys
+
+
+def _search(keys: list[str], bounds: list[tuple], lo: int, hi: int) -> Column:
+    """Number of bounds below the key, by binary search: the expression is only
+    as deep as the logarithm of the number of buckets."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(_greater(keys, bounds[mid]), _search(keys, bounds, mid + 1, hi)).otherwise(_search(keys, bounds, lo, mid))
 
 
 def _greater(keys: list[str], bound: tuple) -> Column:
