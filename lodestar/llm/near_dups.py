@@ -55,7 +55,7 @@ def _minima(hashes: np.ndarray, first: np.ndarray, n: int = MINIMA) -> np.ndarra
 
 def _pack(minima: np.ndarray) -> np.ndarray:
     """The lowest two bits of each minimum, 32 minima to a long."""
-    bits = (minima & np.uint64((1 << BITS) - 1)).reshape(len(minima), -1, 64 // BITS)
+    bits = (minima & np.uint64((1 << BITS) - 1)).reshape(len(minima), minima.shape[1] * BITS // 64, 64 // BITS)
     return np.bitwise_or.reduce(bits << np.arange(0, 64, BITS, dtype=np.uint64), axis=2)
 
 

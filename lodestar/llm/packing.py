@@ -34,7 +34,7 @@ CAPACITY = 2048
 GROUPS = 400
 #: Lengths up to this share of the capacity count as small.
 SMALL_SHARE = 1 / 8
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
 _TEXTS_AT_ONCE = 256
 
 _tokenizers: dict[str, WordTokenizer] = {}
