@@ -5,9 +5,6 @@
   mean of its rows), and clusters renumbered by their centres so the labels
   do not depend on the random start.
 - Elbow: inertia curve and the Kneedle knee (Satopaa et al., 2011).
-- Average linkage: exact on at most ``max_points`` rows; larger inputs are
-  first compressed by Spark into that many weighted k-means micro-clusters,
-  and only those are merged (Lance-Williams update for group averages).
 - PCA: eigen-decomposition of the covariance matrix from one scan
   (``functions.moments``); scores are column expressions.
 """
@@ -87,78 +84,6 @@ def kneedle(xs: list[float], ys: list[float]) -> float | None:
     return float(x[int(np.argmax(diff))])
 
 
-def average_linkage(points: np.ndarray, weights: np.ndarray) -> list[tuple]:
-    """Merge table ``(step, a, b, height, size)`` of average linkage over
-    weighted points; new clusters get ids n, n+1, ... as usual."""
-    n = len(points)
-    d = np.sqrt(((points[:, None, :] - points[None, :, :]) ** 2).sum(-1))
-    np.fill_diagonal(d, np.inf)
-    size = weights.astype(float).copy()
-    ids = list(range(n))
-    active = np.ones(n, bool)
-    merges = []
-    for step in range(n - 1):
-        masked = np.where(active[:, None] & active[None, :], d, np.inf)
-        i, j = np.unravel_index(np.argmin(masked), masked.shape)
-        i, j = min(i, j), max(i, j)
-        h = d[i, j]
-        new_size = size[i] + size[j]
-        merges.append((step + 1, ids[i], ids[j], float(h), int(round(new_size))))
-        row = (size[i] * d[i] + size[j] * d[j]) / new_size
-        d[i, :] = row
-        d[:, i] = row
-        d[i, i] = np.inf
-        active[j] = False
-        d[j, :] = np.inf
-        d[:, j] = np.inf
-        size[i] = new_size
-        ids[i] = n + step
-    return merges
-
-
-def cut_tree(merges: list[tuple], n: int, clusters: int) -> np.ndarray:
-    """Flat labels (1..clusters) of the n leaves after all but the last
-    ``clusters - 1`` merges; labels follow the smallest leaf in each group."""
-    parent = list(range(n + len(merges)))
-
-    def find(a: int) -> int:
-        while parent[a] != a:
-            parent[a] = parent[parent[a]]
-            a = parent[a]
-        return a
-    for step, a, b, h, s in merges[: max(0, len(merges) - (clusters - 1))]:
-        new = n + step - 1
-        parent[find(a)] = new
-        parent[find(b)] = new
-    roots = [find(i) for i in range(n)]
-    order = {}
-    for r in roots:
-        order.setdefault(r, len(order) + 1)
-    return np.array([order[r] for r in roots])
-
-
-def micro_clusters(df: DataFrame, features: list[str], key: str, max_points: int, seed: int = 1
-                   ) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """Rows labelled with a micro-cluster id (``_mc``), plus the micro-cluster
-    centres and sizes. Up to ``max_points`` rows each row is its own
-    micro-cluster, so the linkage is exact."""
-    n = df.count()
-    if n <= max_points:
-        rows = df.select(key, *features).orderBy(key).collect()
-        pts = np.array([[r[f] for f in features] for r in rows], float)
-        ids = df.sparkSession.createDataFrame([(r[key], i) for i, r in enumerate(rows)], f"{key} long, _mc int")
-        return df.join(ids, key), pts, np.ones(len(rows))
-    model = mo.fit(KMeans(k=max_points, seed=seed, maxIter=20, predictionCol="_mc"), df, features)
-    centres = np.array([np.asarray(c) for c in model.stages[-1].clusterCenters()])
-    labelled = model.transform(df).drop("features")
-    sizes = {r["_mc"]: r["n"] for r in labelled.groupBy("_mc").agg(F.count(F.lit(1)).alias("n")).collect()}
-    keep = sorted(sizes)
-    remap = {old: new for new, old in enumerate(keep)}
-    mapping = F.create_map(*[x for o, nw in remap.items() for x in (F.lit(o), F.lit(nw))])
-    return (labelled.withColumn("_mc", mapping[F.col("_mc")]), centres[keep],
-            np.array([sizes[o] for o in keep], float))
-
-
 def pca(df: DataFrame, features: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues (descending) and unit eigenvectors (columns) of the
     covariance matrix; each vector's largest-magnitude loading is positive."""

@@ -12,7 +12,7 @@ from lodestar.operators import features as fe
 from lodestar.operators import models as mo
 from lodestar.operators import outliers as ou
 from lodestar.operators.missing import group_statistic, mode_values
-from lodestar.session import checkpoint_dir
+from lodestar.session import checkpoint
 from lodestar.sources import read_table
 
 KEY, TARGET = "passenger_id", "survived"
@@ -39,7 +39,7 @@ class PassengerFeatures:
 
     def fit(self, train: DataFrame) -> "PassengerFeatures":
         base = derived(train)
-        self.age_by_title = {r["title"]: r["_fill"] for r in group_statistic(base, "age", "title", "median").collect()}
+        self.age_by_title = checkpoint(group_statistic(base, "age", "title", "median").select("title", "_fill"))
         self.age_median = base.agg(F.percentile("age", 0.5)).first()[0]
         self.port = mode_values(base, ["embarked"])["embarked"]
         filled = self._fill(base)
@@ -56,13 +56,10 @@ class PassengerFeatures:
         return self
 
     def _fill(self, df: DataFrame) -> DataFrame:
-        lookup = F.create_map(*[x for t, v in self.age_by_title.items() if t is not None
-                                for x in (F.lit(t), F.lit(float(v)))]) if self.age_by_title else None
-        by_title = lookup[F.col("title")] if lookup is not None else F.lit(None)
-        return df.withColumns({
-            "age": F.coalesce(F.col("age"), by_title.cast("double"), F.lit(self.age_median).cast("double")),
+        return df.join(self.age_by_title, "title", "left").withColumns({
+            "age": F.coalesce(F.col("age"), F.col("_fill").cast("double"), F.lit(self.age_median).cast("double")),
             "embarked": F.coalesce(F.col("embarked"), F.lit(self.port)),
-        })
+        }).drop("_fill")
 
     def transform(self, df: DataFrame) -> DataFrame:
         out = fe.passenger_bands(ou.cap_columns(self._fill(derived(df)), self.fences))
@@ -85,8 +82,7 @@ def _forest(label: str = TARGET) -> RandomForestClassifier:
 def survival_model(spark: SparkSession, data_dir: str, test_size: float = 0.3, seed: int = 17):
     """(model, features, scored holdout) of the engineered survival forest."""
     split = ev.holdout_split(passengers(spark, data_dir), KEY, test_size, seed)
-    checkpoint_dir(spark)
-    split = split.checkpoint(eager=True)
+    split = checkpoint(split)
     train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
     steps = PassengerFeatures().fit(train)
     model = mo.fit(_forest(), steps.transform(train), steps.features)

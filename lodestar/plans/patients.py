@@ -1,5 +1,4 @@
-"""Diabetes screening jobs: logistic models, clustering, principal
-components and hierarchical clustering."""
+"""Diabetes screening jobs: logistic models, clustering and principal components."""
 
 from __future__ import annotations
 
@@ -18,7 +17,6 @@ from lodestar.session import checkpoint_dir
 from lodestar.sources import read_table
 
 KEY, TARGET = "patient_id", "outcome"
-LINKAGE_POINTS = 300
 
 
 def patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,30 +154,3 @@ def pca_project(spark: SparkSession, data_dir: str, components: int = 2) -> Data
     _, vecs = cl.pca(std, PATIENT_FEATURES)
     return std.withColumns(cl.scores(PATIENT_FEATURES, vecs, components)).select(
         KEY, TARGET, *[f"pc{k + 1}" for k in range(components)])
-
-
-def hierarchy_cluster(spark: SparkSession, data_dir: str, clusters: int = 5, k: int = 4) -> DataFrame:
-    """Average-linkage clusters (cut into five) of standardized patients,
-    beside their k-means cluster."""
-    std = standardized_patients(spark, data_dir)
-    labelled, pts, weights = cl.micro_clusters(std, PATIENT_FEATURES, KEY, LINKAGE_POINTS)
-    merges = cl.average_linkage(pts, weights)
-    labels = cl.cut_tree(merges, len(pts), clusters)
-    mapping = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(i), F.lit(int(lab)))])
-    hier = labelled.select(KEY, mapping[F.col("_mc")].cast("int").alias("hierarchy_cluster"))
-    km = kmeans_cluster(spark, data_dir, k).select(KEY, F.col("cluster").alias("kmeans_cluster"))
-    return hier.join(km, KEY)
-
-
-def hierarchy_tree(spark: SparkSession, data_dir: str, last: int | None = None) -> DataFrame:
-    """Average-linkage merge table over standardized market-week spend and
-    sales: step, merged clusters, height and size; ``last`` keeps only the
-    final merges."""
-    df = read_table(spark, data_dir, "ad_spend")
-    cols = ["tv", "radio", "newspaper", "sales"]
-    std = en.StandardScaler.fit(df, cols).transform(df)
-    _, pts, weights = cl.micro_clusters(std, cols, "market_id", LINKAGE_POINTS)
-    merges = cl.average_linkage(pts, weights)
-    if last:
-        merges = merges[-last:]
-    return spark.createDataFrame(merges, "step int, cluster_a int, cluster_b int, height double, size bigint")
