@@ -20,7 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.session import checkpoint
+
 _SAMPLE_PER_BUCKET = 20
+# Up to this many groups (one small row each) travel to the rows; more are joined by a shuffle.
+_BROADCAST_GROUPS = 100_000
 
 
 def _cols(order_cols: list) -> list[Column]:
@@ -104,9 +108,12 @@ def with_group_position(df: DataFrame, group_cols: list[str], order_cols: list,
     plus the group size, without a window that holds a whole group: the
     global position in (group, order) order minus the rows of earlier groups.
     """
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(size_name))
+    sizes = checkpoint(df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(size_name)))
     offsets = with_running_sum(sizes, [F.col(c) for c in group_cols], size_name, "_grp_off",
                                inclusive=False)
     ranked = with_row_number(df, [F.col(c) for c in group_cols] + list(order_cols), "_grp_pos")
-    out = ranked.join(offsets.select(*group_cols, size_name, "_grp_off"), group_cols)
+    offsets = offsets.select(*group_cols, size_name, "_grp_off")
+    if sizes.count() <= _BROADCAST_GROUPS:
+        offsets = F.broadcast(offsets)  # few groups are large ones: their rows stay spread out
+    out = ranked.join(offsets, group_cols)
     return out.withColumn(name, F.col("_grp_pos") - F.col("_grp_off")).drop("_grp_pos", "_grp_off")

@@ -30,9 +30,8 @@ def nearest_centre(features: list[str], centres: np.ndarray) -> Column:
     return F.array_min(F.array(*cands))
 
 
-def lloyd(df: DataFrame, features: list[str], centres: np.ndarray, max_iter: int = 100) -> tuple[np.ndarray, float]:
+def lloyd(df: DataFrame, features: list[str], centres: np.ndarray, max_iter: int = 1000) -> tuple[np.ndarray, float]:
     """Lloyd passes until no centre moves; returns centres and inertia."""
-    inertia = None
     for _ in range(max_iter):
         best = nearest_centre(features, centres)
         rows = (df.withColumn("_b", best)
@@ -44,9 +43,9 @@ def lloyd(df: DataFrame, features: list[str], centres: np.ndarray, max_iter: int
             new[r["i"]] = [r[f"m{j}"] for j in range(len(features))]
         inertia = float(sum(r["ss"] for r in rows))
         if np.allclose(new, centres, rtol=0, atol=1e-12):
-            break
+            return centres, inertia
         centres = new
-    return centres, inertia
+    raise ArithmeticError(f"cluster centres still move after {max_iter} passes")
 
 
 def canonical_order(centres: np.ndarray) -> np.ndarray:

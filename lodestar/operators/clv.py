@@ -129,15 +129,16 @@ def fit_bgnbd(summary: DataFrame, frequency: str = "frequency", recency: str = "
     return BetaGeo(float(r), float(alpha / scale), float(a), float(b))
 
 
-def _hyp2f1(a: np.ndarray, b: np.ndarray, c: np.ndarray, z: np.ndarray, terms: int = 2000) -> np.ndarray:
+def _hyp2f1(a: np.ndarray, b: np.ndarray, c: np.ndarray, z: np.ndarray, terms: int = 1_000_000) -> np.ndarray:
+    """Hypergeometric series, summed until it no longer changes."""
     total = np.ones_like(z)
     term = np.ones_like(z)
     for n in range(terms):
         term = term * (a + n) * (b + n) / ((c + n) * (n + 1)) * z
         total = total + term
         if np.all(np.abs(term) < 1e-14 * np.abs(total)):
-            break
-    return total
+            return total
+    raise ArithmeticError(f"hypergeometric series did not converge in {terms} terms")
 
 
 def expected_purchases(model: BetaGeo, t: float, frequency: str = "frequency", recency: str = "recency",

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators import customers as cu
-from lodestar.session import checkpoint_dir
+from lodestar.session import checkpoint, checkpoint_dir
 from lodestar.sources import read_table, write_table
 
 RFM_AS_OF = datetime(2023, 12, 24)
@@ -118,6 +118,42 @@ WHERE invoice IS NOT NULL AND stock_code IS NOT NULL AND description IS NOT NULL
 """
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month still buy in every later
+    month up to the latest one, and what they spend; months without purchases
+    are listed with zeros."""
+    lines = cu.clean_transactions(read_table(spark, data_dir, "invoice_lines"))
+    monthly = lines.groupBy("customer_id", F.trunc("invoice_date", "month").alias("month")) \
+                   .agg(F.sum("total").alias("revenue"))
+    # At most one row per customer and month reaches this window.
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    cells = checkpoint(monthly.withColumn("cohort", cohort).groupBy("cohort", "month")
+                              .agg(F.count(F.lit(1)).alias("active"), F.sum("revenue").alias("revenue")))
+    last = F.lit(cells.agg(F.max("month")).first()[0]).cast("date")
+    months = F.explode(F.sequence("cohort", last, F.expr("INTERVAL 1 MONTH")))
+    grid = cells.filter("month = cohort").select("cohort", F.col("active").alias("customers"), months.alias("month"))
+    active = F.coalesce("active", F.lit(0))
+    return grid.join(cells, ["cohort", "month"], "left").select(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_since"), "customers",
+        active.alias("active"), (active / F.col("customers")).alias("retention"),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+
+
+COHORT_RETENTION_SQL = f"""
+WITH m AS (SELECT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month, total
+           FROM ({TRANSACTIONS_CLEAN_SQL}) t),
+c AS (SELECT customer_id, min(month) AS cohort FROM m GROUP BY customer_id),
+g AS (SELECT cohort, customers, CAST(unnest(generate_series(CAST(cohort AS TIMESTAMP),
+             (SELECT CAST(max(month) AS TIMESTAMP) FROM m), INTERVAL 1 MONTH)) AS DATE) AS month
+      FROM (SELECT cohort, count(*) AS customers FROM c GROUP BY cohort)),
+s AS (SELECT cohort, month, count(DISTINCT customer_id) AS active, sum(total) AS revenue
+      FROM m JOIN c USING (customer_id) GROUP BY cohort, month)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, customers,
+       coalesce(active, 0) AS active, coalesce(active, 0) / customers AS retention, coalesce(revenue, 0) AS revenue
+FROM g LEFT JOIN s USING (cohort, month)
+"""
+
+
 def segments_at(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     """RFM segments as they stood at ``as_of``: only lines invoiced before it count."""
     lines = cu.clean_transactions(read_table(spark, data_dir, "invoice_lines"))

@@ -127,6 +127,13 @@ def home_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("id", *HOME_INTERACTION_COLUMNS)
 
 
+def home_quality_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five quality grades of every home added up; missing grades add nothing."""
+    grades = [F.col("overall_qual"), F.col("overall_cond"),
+              *[fe.quality_points(c) for c in ("exter_qual", "kitchen_qual", "fireplace_qu")]]
+    return read_table(spark, data_dir, "home_sales").select("id", fe.row_sum(*grades).cast("long").alias("total_qual"))
+
+
 def course_date_features(spark: SparkSession, data_dir: str, as_of: date = COURSE_AS_OF) -> DataFrame:
     """Parsed review time, its parts and calendar differences to ``as_of``."""
     df = fe.date_features(read_table(spark, data_dir, "course_reviews"), "timestamp", as_of)
@@ -134,6 +141,10 @@ def course_date_features(spark: SparkSession, data_dir: str, as_of: date = COURS
 
 
 # DuckDB statements of the same results.
+HOME_QUALITY_TOTAL_SQL = "SELECT id, coalesce(overall_qual, 0) + coalesce(overall_cond, 0) + " + " + ".join(
+    f"CASE {c} WHEN 'Po' THEN 1 WHEN 'Fa' THEN 2 WHEN 'TA' THEN 3 WHEN 'Gd' THEN 4 WHEN 'Ex' THEN 5 ELSE 0 END"
+    for c in ("exter_qual", "kitchen_qual", "fireplace_qu")) + " AS total_qual FROM home_sales"
+
 ENCODE_LABEL_SQL = """
 SELECT passenger_id, CASE WHEN sex = (SELECT min(sex) FROM passengers) THEN 0
                           WHEN sex IS NOT NULL THEN 1 END AS sex FROM passengers

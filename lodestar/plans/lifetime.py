@@ -11,7 +11,7 @@ from lodestar.functions.quantiles import bin_by_edges, check_distinct_edges, ran
 from lodestar.functions.ranking import with_row_number
 from lodestar.operators import clv
 from lodestar.operators import lifetime as lt
-from lodestar.session import checkpoint_dir
+from lodestar.session import checkpoint, checkpoint_dir
 from lodestar.sources import read_table, write_table
 
 LIFETIME_AS_OF = datetime(2023, 12, 24)
@@ -106,38 +106,38 @@ def gamma_gamma_fit(spark: SparkSession, data_dir: str, penalizer: float = GAMMA
 
 def expected_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected purchases of every repeat customer in the next 1, 4 and 12
-    weeks, ranked by the 12-week figure; the top ten are ranks 1-10 and the
-    company total is the column sum."""
+    weeks, ranked by the 12-week figure (the top ten are ranks 1-10). The row
+    without customer_id and rank is the company total."""
     summary = materialised_summary(spark, data_dir)
     model = clv.fit_bgnbd(summary, penalizer=BGNBD_PENALIZER)
-    out = summary.select("customer_id", *[clv.expected_purchases(model, w).alias(f"expected_{w}w")
-                                          for w in (1, 4, 12)])
+    columns = {f"expected_{w}w": clv.expected_purchases(model, w) for w in (1, 4, 12)}
+    out = checkpoint(summary.select("customer_id", *[value.alias(name) for name, value in columns.items()]))
     ranked = with_row_number(out, [-F.col("expected_12w"), F.col("customer_id")], "rank")
-    return ranked.select("customer_id", "expected_1w", "expected_4w", "expected_12w",
-                         F.col("rank").cast("int").alias("rank"))
+    total = out.agg(*[F.sum(name).alias(name) for name in columns]) \
+               .withColumns({"customer_id": F.lit(None).cast("long"), "rank": F.lit(None).cast("long")})
+    return ranked.unionByName(total).select("customer_id", *columns, F.col("rank").cast("int").alias("rank"))
 
 
-def purchase_fit_check(spark: SparkSession, data_dir: str, max_count: int = 10) -> DataFrame:
+def purchase_fit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per purchase count: actual against the number the fitted
-    purchase model expects (sum of each customer's model probability); the
-    last count collects everything above."""
+    purchase model expects, for every count from two to the highest observed.
+    The summary holds only customers with two or more purchases, so each
+    customer's model probabilities are taken given that."""
     summary = materialised_summary(spark, data_dir)
     model = clv.fit_bgnbd(summary, penalizer=BGNBD_PENALIZER)
-    probs = summary.select(F.col("frequency"), clv.purchase_count_probabilities(model, max_count).alias("p"))
-    expected = probs.select(F.posexplode("p").alias("frequency", "prob")).groupBy("frequency") \
-                    .agg(F.sum("prob").alias("expected"))
-    n = summary.count()
-    tail = expected.agg(F.sum("expected")).first()[0] or 0.0
-    capped = F.least(F.col("frequency"), F.lit(max_count)).cast("int")
-    actual = summary.groupBy(capped.alias("frequency")).agg(F.count(F.lit(1)).alias("actual"))
-    # Probability mass above max_count goes to the last bucket.
-    expected = expected.withColumn("expected", F.when(F.col("frequency") == max_count,
-                                                      F.col("expected") + F.lit(n - tail))
-                                   .otherwise(F.col("expected")))
-    grid = spark.range(0, max_count + 1).select(F.col("id").cast("int").alias("frequency"))
-    return (grid.join(actual, "frequency", "left").join(expected, "frequency", "left")
-                .select("frequency", F.coalesce("actual", F.lit(0)).cast("long").alias("actual"),
-                        F.coalesce("expected", F.lit(0.0)).alias("expected")))
+    actual = summary.groupBy(F.col("frequency").cast("int").alias("frequency")).agg(F.count(F.lit(1)).alias("actual"))
+    highest = actual.agg(F.max("frequency")).first()[0]
+    # Customers of equal age share their probabilities: one row per age, not per customer.
+    ages = summary.groupBy("t").agg(F.count(F.lit(1)).alias("customers"))
+    probs = ages.select("customers", clv.purchase_count_probabilities(model, highest).alias("p"))
+    per_count = probs.select("customers", (1 - F.col("p")[0] - F.col("p")[1]).alias("repeats"),
+                             F.posexplode("p").alias("frequency", "prob")).filter("frequency >= 2")
+    # A customer first seen on the last day has no time for more than the two purchases.
+    share = F.when(F.col("repeats") > 0, F.col("prob") / F.col("repeats")) \
+             .otherwise((F.col("frequency") == 2).cast("double"))
+    expected = per_count.groupBy("frequency").agg(F.sum(F.col("customers") * share).alias("expected"))
+    return expected.join(actual, "frequency", "left") \
+                   .select("frequency", F.coalesce("actual", F.lit(0)).alias("actual"), "expected")
 
 
 def lifetime_value_segmentation(spark: SparkSession, data_dir: str, months: int = 3,
@@ -168,11 +168,11 @@ def lifetime_value_segmentation(spark: SparkSession, data_dir: str, months: int
 
 
 def purchase_holdout_check(spark: SparkSession, data_dir: str, holdout_weeks: int = 12,
-                           as_of: datetime = LIFETIME_AS_OF, max_count: int = 10) -> DataFrame:
+                           as_of: datetime = LIFETIME_AS_OF) -> DataFrame:
     """Calibration/holdout check of the purchase-count model: fitted on the
     lines before ``as_of - holdout_weeks``, its expected purchases in the
     holdout weeks against the invoices repeat customers actually placed
-    there, averaged per calibration purchase count (capped at ``max_count``)."""
+    there, averaged per calibration purchase count."""
     cut = as_of - timedelta(weeks=holdout_weeks)
     raw = read_table(spark, data_dir, "invoice_lines")
     cut_lit, end_lit = F.lit(cut).cast("timestamp_ntz"), F.lit(as_of).cast("timestamp_ntz")
@@ -186,7 +186,6 @@ def purchase_holdout_check(spark: SparkSession, data_dir: str, holdout_weeks: in
                              clv.expected_purchases(model, float(holdout_weeks)).alias("expected"))
                      .join(actual, "customer_id", "left")
                      .withColumn("actual", F.coalesce("actual", F.lit(0))))
-    bucket = F.least(F.col("frequency"), F.lit(max_count)).cast("int")
-    return scored.groupBy(bucket.alias("frequency")).agg(
+    return scored.groupBy(F.col("frequency").cast("int").alias("frequency")).agg(
         F.count(F.lit(1)).alias("customers"), F.avg("expected").alias("mean_expected"),
         F.avg("actual").alias("mean_actual"))

@@ -157,21 +157,27 @@ def local_outlier_factor(spark: SparkSession, data_dir: str, k: int = 20, flag_r
 
 
 def impute_knn(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Missing passenger ages filled with the mean age of the five nearest
-    passengers that have one, on min-max scaled, dummy-encoded complete
-    features (class, family counts, fare, sex, port)."""
+    """Missing passenger ages and ports filled from the ``k`` nearest passengers
+    that have one: the mean age, and the most frequent port (ties to the first in
+    the alphabet). Distances are taken on min-max scaled, dummy-encoded class,
+    family counts, fare and sex, for ages also the port."""
     df = read_table(spark, data_dir, "passengers")
     encoder = en.OneHotEncoder.fit(df, ["sex", "embarked"], drop_first=True)
-    enc = encoder.transform(df.select("passenger_id", "age", "pclass", "sib_sp", "parch", "fare", "sex", "embarked"))
-    feats = ["pclass", "sib_sp", "parch", "fare"] + encoder.output_columns()
+    numbers = ["pclass", "sib_sp", "parch", "fare"]
+    enc = encoder.transform(df.select("passenger_id", "age", F.col("embarked").alias("port"), *numbers, "sex", "embarked"))
+    feats = numbers + encoder.output_columns()
     enc = en.MinMaxScaler.fit(enc, feats).transform(enc)
-    donors = enc.filter(F.col("age").isNotNull())
-    needy = enc.filter(F.col("age").isNull())
-    nb = nearest_neighbours(needy, donors, "passenger_id", feats, k, payload=("age",))
-    fills = nb.groupBy(F.col("qid").alias("passenger_id")).agg(F.avg("age").alias("_fill"))
-    out = df.select("passenger_id", "age").join(fills, "passenger_id", "left")
-    return out.select("passenger_id", F.coalesce("age", "_fill").alias("age"),
-                      (F.col("age").isNull() & F.col("_fill").isNotNull()).alias("imputed"))
+    out = df.select("passenger_id", "age", "embarked")
+    for column, source, used, value in (
+            ("age", "age", feats, F.avg("age")),
+            ("embarked", "port", [f for f in feats if not f.startswith("embarked_")], F.mode("port", deterministic=True))):
+        nb = nearest_neighbours(enc.filter(F.col(source).isNull()), enc.filter(F.col(source).isNotNull()),
+                                "passenger_id", used, k, payload=(source,))
+        fills = nb.groupBy(F.col("qid").alias("passenger_id")).agg(value.alias("_fill"))
+        out = out.join(fills, "passenger_id", "left") \
+                 .withColumn(f"{column}_imputed", F.col(column).isNull() & F.col("_fill").isNotNull()) \
+                 .withColumn(column, F.coalesce(column, "_fill")).drop("_fill")
+    return out
 
 
 # DuckDB statements of the results they can state.

@@ -9,8 +9,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
                 partition_by: list[str] | None = None) -> None:
     """Write a result table, replacing the previous run by default.
 
-    Overwrite is atomic per job commit, so a rerun after a failure never leaves
-    a half-old, half-new table behind.
+    Spark deletes the old files before it writes the new ones: a run that fails
+    midway leaves no table, and a rerun restores it. Write to a new path where
+    readers need the previous table until the new one is complete.
     """
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":

@@ -50,7 +50,7 @@ def test_tree_predictions_are_training_means(spark, sf001):
     prices = table(sf001, "home_sales").sale_price.dropna()
     assert pred.prediction.between(prices.min(), prices.max()).all()
     baseline = math.sqrt(((pred.sale_price - prices.mean()) ** 2).mean())
-    assert math.sqrt(((pred.sale_price - pred.prediction) ** 2).mean()) < baseline * 1.5
+    assert math.sqrt(((pred.sale_price - pred.prediction) ** 2).mean()) < baseline
 
 
 def test_survival_models_beat_majority_and_importances_sum_to_one(spark, sf001):
@@ -112,6 +112,46 @@ def test_lifetime_laws(spark, sf001):
     assert all(params[k] > 0 for k in ("r", "alpha", "a", "b"))
 
 
+def test_purchase_checks_cover_every_count_and_the_company(spark, sf001):
+    summary = lifetime.lifetime_summary(spark, sf001).toPandas()
+    check = lifetime.purchase_fit_check(spark, sf001).toPandas().set_index("frequency").sort_index()
+    counts = summary.frequency.value_counts()
+    assert list(check.index) == list(range(2, counts.index.max() + 1))
+    assert check.actual.sum() == len(summary) and (check.actual.loc[counts.index] == counts).all()
+    assert 0 < check.expected.sum() <= len(summary) * (1 + 1e-9)
+    out = lifetime.expected_purchases(spark, sf001).toPandas()
+    total, each = out[out.customer_id.isna()], out[out.customer_id.notna()]
+    assert len(total) == 1 and len(each) == len(summary) and sorted(each["rank"]) == list(range(1, len(each) + 1))
+    for c in ("expected_1w", "expected_4w", "expected_12w"):
+        assert total[c].iloc[0] == pytest.approx(each[c].sum())
+
+
+def test_neighbour_imputation_matches_brute_force(spark, sf001):
+    got = neighbours.impute_knn(spark, sf001).toPandas().set_index("passenger_id").sort_index()
+    p = table(sf001, "passengers").set_index("passenger_id").sort_index()
+    x = p[["pclass", "sib_sp", "parch", "fare"]].astype(float)
+    x["male"], x["q"], x["s"] = p.sex == "male", p.embarked == "Q", p.embarked == "S"
+    x = x.astype(float)
+    x = (x - x.min()) / (x.max() - x.min())
+    for column, feats in (("age", list(x)), ("embarked", list(x)[:5])):
+        donors = p.index[p[column].notna()]
+        for i in p.index[p[column].isna()]:
+            d = ((x.loc[donors, feats] - x.loc[i, feats]) ** 2).sum(axis=1)
+            near = p.loc[d.sort_index().sort_values(kind="stable").index[:5], column]
+            want = near.mean() if column == "age" else near.mode().min()
+            assert got.loc[i, column] == (pytest.approx(want) if column == "age" else want)
+        assert got[column].notna().all() and (got[f"{column}_imputed"] == p[column].isna()).all()
+
+
+def test_prepared_homes_drop_nearly_constant_flags(spark, sf001):
+    out = homes.prepare_regression(spark, sf001).toPandas()
+    full, feats = homes.prepare_home_features(homes.homes(spark, sf001), derive=True)
+    full = full.toPandas()
+    dropped = [c for c in feats if c not in out]
+    rare = [c for c in feats if full[c].isin([0, 1]).all() and min(full[c].mean(), 1 - full[c].mean()) < 0.01]
+    assert sorted(dropped) == sorted(rare) and dropped and not out[[c for c in feats if c in out]].isna().any().any()
+
+
 def test_experiment_laws(spark, sf001):
     means = experiments.resample_means(spark, sf001).toPandas()
     bills = table(sf001, "restaurant_bills").total_bill

@@ -14,6 +14,8 @@ CASES = [
     (customers.rfm_segmentation, customers.RFM_SEGMENTS_SQL),
     (customers.segment_profile, customers.SEGMENT_PROFILE_SQL),
     (customers.transactions_clean, customers.TRANSACTIONS_CLEAN_SQL),
+    (customers.cohort_retention, customers.COHORT_RETENTION_SQL),
+    (features.home_quality_total, features.HOME_QUALITY_TOTAL_SQL),
     (lifetime.lifetime_summary, lifetime.LIFETIME_SUMMARY_SQL),
     (lifetime.expected_order_value, lifetime.EXPECTED_ORDER_VALUE_SQL),
     (personas.persona_segmentation, personas.PERSONA_SEGMENTS_SQL),
