@@ -2,7 +2,8 @@
 statistical tests.
 
 These run on the Spark driver on already-aggregated numbers (a handful of
-statistics per test or group), never per data row. They are built on
+statistics per test or group), except ``norm_ppf_array``, which takes whole
+columns. They are built on
 ``math.lgamma`` and ``math.erfc`` with standard continued-fraction and series
 expansions (Numerical Recipes style) and, for the studentized range, direct
 numerical integration.
@@ -59,6 +60,36 @@ def norm_ppf(p: float) -> float:
     return x - u / (1 + x * u / 2)
 
 
+# Wichura's algorithm AS 241 (1988): numerator and denominator coefficients, by
+# rising power, for the centre, the tails and the far tails.
+_PPF_CENTRE = (
+    [3.3871328727963666080e0, 1.3314166789178437745e2, 1.9715909503065514427e3, 1.3731693765509461125e4,
+     4.5921953931549871457e4, 6.7265770927008700853e4, 3.3430575583588128105e4, 2.5090809287301226727e3],
+    [1.0, 4.2313330701600911252e1, 6.8718700749205790830e2, 5.3941960214247511077e3,
+     2.1213794301586595867e4, 3.9307895800092710610e4, 2.8729085735721942674e4, 5.2264952788528545610e3])
+_PPF_TAIL = (
+    [1.42343711074968357734e0, 4.63033784615654529590e0, 5.76949722146069140550e0, 3.64784832476320460504e0,
+     1.27045825245236838258e0, 2.41780725177450611770e-1, 2.27238449892691845833e-2, 7.74545014278341407640e-4],
+    [1.0, 2.05319162663775882187e0, 1.67638483018380384940e0, 6.89767334985100004550e-1,
+     1.48103976427480074590e-1, 1.51986665636164571966e-2, 5.47593808499534494600e-4, 1.05075007164441684324e-9])
+_PPF_FAR = (
+    [6.65790464350110377720e0, 5.46378491116411436990e0, 1.78482653991729133580e0, 2.96560571828504891230e-1,
+     2.65321895265761230930e-2, 1.24266094738807843860e-3, 2.71155556874348757815e-5, 2.01033439929228813265e-7],
+    [1.0, 5.99832206555887937690e-1, 1.36929880922735805310e-1, 1.48753612908506148525e-2,
+     7.86869131145613259100e-4, 1.84631831751005468180e-5, 1.42151175831644588870e-7, 2.04426310338993978564e-15])
+
+
+def norm_ppf_array(p: np.ndarray) -> np.ndarray:
+    """Inverse standard normal CDF of many probabilities strictly between 0 and 1."""
+    def ratio(parts: tuple, x: np.ndarray) -> np.ndarray:
+        return np.polynomial.polynomial.polyval(x, parts[0]) / np.polynomial.polynomial.polyval(x, parts[1])
+
+    q = p - 0.5
+    r = np.sqrt(-np.log(np.minimum(p, 1 - p)))
+    tail = np.sign(q) * np.where(r <= 5, ratio(_PPF_TAIL, r - 1.6), ratio(_PPF_FAR, r - 5))
+    return np.where(np.abs(q) <= 0.425, q * ratio(_PPF_CENTRE, 0.180625 - q * q), tail)
+
+
 def _betacf(a: float, b: float, x: float) -> float:
     qab, qap, qam = a + b, a + 1.0, a - 1.0
     c, d = 1.0, 1.0 - qab * x / qap

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -260,11 +259,7 @@ def _poly(c: list[float], x: float) -> float:
 def _normal_score(i: pd.Series, n: pd.Series) -> pd.Series:
     """m_i = inverse normal CDF of (i - 3/8) / (n + 1/4), vectorised."""
     p = (i.to_numpy(dtype="float64") - 0.375) / (n.to_numpy(dtype="float64") + 0.25)
-    return pd.Series(_norm_ppf_vec(p))
-
-
-def _norm_ppf_vec(p: np.ndarray) -> np.ndarray:
-    return np.fromiter((dist.norm_ppf(float(v)) for v in p), dtype="float64", count=p.size)
+    return pd.Series(dist.norm_ppf_array(p))
 
 
 def shapiro_from_sums(n: int, mm: float, smx: float, x1: float, x2: float, xn1: float, xn: float,
