@@ -16,16 +16,19 @@ ranked per length by a distributed count, so no task sees all of them.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lodestar.session import checkpoint
 from lodestar.sources.tables import read_table
@@ -34,48 +37,47 @@ CAPACITY = 2048
 GROUPS = 400
 #: Lengths up to this share of the capacity count as small.
 SMALL_SHARE = 1 / 8
-_CACHED_WORDS = 1_000_000
 _TEXTS_AT_ONCE = 256
-
-_tokenizers: dict[str, WordTokenizer] = {}
-
-
-class WordTokenizer:
-    """Token ids of whole texts, remembering the ids of words already seen.
-
-    A single space before a visible character always starts a new token in byte-level
-    BPE vocabularies, so the ids of a text are those of its space-led words in turn.
-    Texts with other spacing or with special tokens are encoded whole.
+#: How byte-level vocabularies cut a text before merging.
+_WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
+
+def merge_ranks(vocabulary: dict) -> dict[bytes, int] | None:
+    """Token bytes -> id of a tokeniser file that is plain byte-level pair encoding with
+    ids in the order of its merges; None for any other kind."""
+    model, cut = vocabulary["model"], vocabulary["pre_tokenizer"] or {}
+    special = vocabulary["added_tokens"]
+    if (model.get("type"), vocabulary["normalizer"], model.get("dropout")) != ("BPE", None, None) \
+            or (cut.get("type"), cut.get("add_prefix_space"), cut.get("use_regex", True)) != ("ByteLevel", False, True) \
+            or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in special):
+        return None
+    merged = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    names = {t["content"] for t in special}
+    return {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if token not in names}
+
+
+@cache
+def token_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
+    """Function from texts to their token ids as little-endian 32-bit numbers.
+
+    Plain byte-level vocabularies run in tiktoken, which gives the same ids in about a
+    third of the processor time; others run in tokenizers.
     """
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([r" (?:\s|\Z)", r"\A ", *special]))
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        words = [None if self.whole.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else None for t in texts]
-        new = list(set().union(*filter(None, words)) - self.known.keys())
-        self.known.update(zip(new, self._encode(new)))
-        odd = iter(self._encode([t for t, w in zip(texts, words) if w is None]))
-        return [next(odd) if w is None else b"".join(map(self.known.__getitem__, w)) for w in words]
-
-
-def _tokenizer(path: str) -> WordTokenizer:
-    if path not in _tokenizers:
-        _tokenizers[path] = WordTokenizer(path)
-    return _tokenizers[path]
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)
+    if ranks := merge_ranks(vocabulary):
+        special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
+        encoding = tiktoken.Encoding(path, pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
+        return lambda texts: [encoding.encode_to_numpy(t, allowed_special="all").astype("<u4").tobytes() for t in texts]
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(path)
+    return lambda texts: [np.array(e.ids, dtype="<u4").tobytes()
+                          for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
@@ -93,7 +95,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep
                 part = batch.slice(at, _TEXTS_AT_ONCE)
                 rows = []
                 texts = [t or "" for t in part.column("text").to_pylist()]
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), _tokenizer(tokenizer).encode(texts)):
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), token_encoder(tokenizer)(texts)):
                     ids += bytes(4)
                     n = len(ids) // 4
                     cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]

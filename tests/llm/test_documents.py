@@ -106,11 +106,17 @@ def test_packing_round_trip(docs, empty, rows):
     assert packing.pack_documents(empty, path).count() == 0
 
 
-def test_word_by_word_ids_equal_whole_texts():
+def test_both_encoders_give_the_same_ids():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    own = packing.WordTokenizer(path)
-    texts = ["a  b", " a", "a ", "a\n b", "a \nb", "it's 42%\n\n ok", "x<|endoftext|>y", "", "é ü z", "a\0 b"]
-    assert own.encode(texts) == [np.array(own.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    from tokenizers import Tokenizer
+
+    encode = Tokenizer.from_file(path).encode
+    texts = ["a  b", " a", "a ", "it's 42%\n\n ok", "x<|endoftext|>y <|endoftext|> z", "", "é ü z", "a\0 b", "'tis we'll o'clock",
+             "ab" * 200_000, " " * 200_000 + "x", "\n" * 200_000, "?!" * 100_000]
+    alphabet = list("aZéж 1.',!\n\r\t_²́\u3000s\u200b😀")
+    texts += ["".join(rng.choice(alphabet, 12)) for _ in range(5000)]
+    for text, ids in zip(texts, packing.token_encoder(path)(texts)):
+        assert ids == np.array(encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text[:50]
 
 
 def test_toxicity_on_held_out_rows(spark, empty):
