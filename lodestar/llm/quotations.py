@@ -42,6 +42,27 @@ def answered_messages(messages: DataFrame) -> DataFrame:
         .select("thread_id", "message_id", F.col("best.source").alias("reply_to"), F.col("best.lines").alias("quoted_lines"))
 
 
+def conversation_roots(answers: DataFrame) -> DataFrame:
+    """(thread_id, message_id, reply_to, up, depth, ended) for every answer, with the root of
+    its conversation in ``up``.
+
+    Each pass doubles the distance that the open answers look back; an answer leaves the
+    passes when it has reached its root, so only long conversations take part in many.
+    """
+    waiting = checkpoint(answers.select("thread_id", "message_id", "reply_to", F.col("reply_to").alias("up"),
+                                        F.lit(1).cast("long").alias("depth"), F.lit(False).alias("ended")))
+    done = waiting.limit(0)
+    while not waiting.isEmpty():
+        above = done.unionByName(waiting).select("thread_id", F.col("message_id").alias("up"), F.col("up").alias("next"),
+                                                 F.col("depth").alias("more"), F.col("ended").alias("last"))
+        # A message that is no answer itself is a root.
+        further = checkpoint(waiting.join(above, ["thread_id", "up"], "left").select(
+            "thread_id", "message_id", "reply_to", F.coalesce("next", "up").alias("up"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("last", F.lit(True)).alias("ended")))
+        done, waiting = done.unionByName(further.filter("ended")), further.filter("NOT ended")
+    return done
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """For every row of ``messages`` (thread_id, message_id, author, text): (thread_id,
     message_id, author, reply_to, root, depth, quote_levels, text), where ``text`` is
@@ -52,17 +73,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     texts are empty, and rows without ids are roots with a null root.
     """
     keys = ["thread_id", "message_id"]
-    ids = messages.select(*keys).filter("thread_id IS NOT NULL AND message_id IS NOT NULL").distinct()
-    answers = answered_messages(messages)
-    chain = checkpoint(ids.join(answers, keys, "left").select(
-        *keys, "reply_to", F.coalesce("reply_to", "message_id").alias("up"), F.col("reply_to").isNotNull().cast("long").alias("depth")))
-    while True:  # each pass doubles the distance that "up" looks back
-        above = chain.select("thread_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        longer = chain.join(above, ["thread_id", "up"])
-        if longer.filter("more > 0").isEmpty():
-            break
-        chain = checkpoint(longer.select(*keys, "reply_to", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth")))
-
+    chain = conversation_roots(answered_messages(messages))
     lines = F.split(F.coalesce("text", F.lit("")), r"\r?\n")
     own = F.trim(F.array_join(F.filter(lines, lambda x: ~x.rlike(MARKS)), "\n"))
     levels = F.array_max(F.transform(lines, _level))

@@ -179,3 +179,11 @@ def test_quoted_messages_are_linked(spark):
     found = {(r.thread_id, r.message_id): (r.reply_to, r.root, r.depth, r.text) for r in quotations.link_quotations(df).collect()}
     assert found == {(1, 0): (None, 0, 0, "Lunch today?\nAt noon."), (1, 1): (0, 0, 1, "Yes!"), (1, 2): (1, 0, 2, "Good."),
                      (1, 3): (None, 3, 0, "Else"), (None, 4): (None, 4, 0, ""), (2, 1): (None, 1, 0, "")}
+
+
+def test_long_conversations_reach_their_root(spark):
+    answers = spark.range(1, 40).selectExpr("7L AS thread_id", "id AS message_id", "id - 1 AS reply_to")
+    answers = answers.union(spark.createDataFrame([(8, 5, 2), (8, 6, 2), (8, 9, 6)], answers.schema))
+    found = {(r.thread_id, r.message_id): (r.up, r.depth) for r in quotations.conversation_roots(answers).collect()}
+    assert found == {(7, i): (0, i) for i in range(1, 40)} | {(8, 5): (2, 1), (8, 6): (2, 1), (8, 9): (2, 2)}
+    assert quotations.conversation_roots(answers.limit(0)).count() == 0
