@@ -1,9 +1,11 @@
 """Main text of web pages, from containers that the pages of a host agree on.
 
-Each page votes for the innermost container that holds most of its text outside links
-and marked boilerplate, named by its generalised path of tags and classes. Spark
-counts the votes per host. Every page is then read again, keeping the blocks below
-its host's winning path; a page without that path keeps its own choice.
+Each page looks for the innermost container that holds most of its text outside links
+and marked boilerplate, and votes for the outermost main or article element around it,
+so that headings and leads beside the running text stay. Without such an element it
+votes for the whole page. Votes are generalised paths of tags and classes, which Spark
+counts per host. Every page is then read again, keeping the blocks below its host's
+winning path; a page without that path keeps its own choice.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from lodestar.llm.keys import BROADCAST_ROWS
 from lodestar.sources.tables import read_table
 
-#: A container must hold this share of a page's text to stand for its article.
+#: A container must hold this share of a page's text to show where its article is.
 MAIN_SHARE = 0.7
 
 CONTAINERS = frozenset("body main article section div td".split())
@@ -100,14 +102,17 @@ def text_blocks_of(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
 
 
 def main_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> str | None:
-    """The innermost container path with most of the text outside links."""
+    """Path of the outermost main or article element around the innermost container with
+    most of the text outside links; empty, for the whole page, if there is none."""
     held: Counter = Counter()
     for path, text, linked in blocks:
         for depth in range(len(path) + 1):
             held[path[:depth]] += max(len(text) - linked, 0)
     if not held[()]:
         return None
-    return ">".join(max((p for p, n in held.items() if n >= MAIN_SHARE * held[()]), key=lambda p: (len(p), held[p], p)))
+    inner = max((p for p, n in held.items() if n >= MAIN_SHARE * held[()]), key=lambda p: (len(p), held[p], p))
+    outer = next((depth for depth, name in enumerate(inner, 1) if name.split(".")[0] in ("main", "article")), 0)
+    return ">".join(inner[:outer])
 
 
 def extract(page: str | None, path: str | None) -> str:

@@ -160,6 +160,14 @@ def test_main_text_of_pages():
     assert html_text.extract(None, "body") == html_text.extract("", None) == ""
 
 
+def test_headings_and_leads_beside_the_running_text_stay(spark):
+    inner = "<h1>Title</h1><p>Lead</p><div class=body><p>" + "long text " * 50 + "</p></div>"
+    shells = ["<article>{}</article>", "<main><div><article>{}</article></div></main>", "<div class=page>{}</div>", "{}"]
+    pages = [(i, f"http://h{i}.example/", f"<body><nav>Home</nav>{shell.format(inner)}<footer>f</footer></body>") for i, shell in enumerate(shells)]
+    found = html_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert [r.text for r in found] == ["Title\n\nLead\n\n" + ("long text " * 50).strip()] * len(shells)
+
+
 def test_edit_fingerprints(docs, spark):
     a, b = "".join(rng.choice(list("abcdefgh "), 3000)), "".join(rng.choice(list("abcdefgh "), 3000))
     prints = edit_fingerprints.fingerprints([a, a, a[:1500] + "x" + a[1500:], b, ""])
