@@ -6,7 +6,9 @@ other words form one more class; its words share out the class probability by th
 corpus counts (add-one, with one share for unseen words), so every text has a proper
 probability. The counts cover every training document and are made by Spark.
 
-The network is trained in NumPy by truncated backpropagation on a bounded sample.
+The network is trained in NumPy by truncated backpropagation over every training
+document. In each round, tasks train copies of it on their own documents; the copies
+are averaged, weighted by their tokens, before the next round.
 For scoring, many whole documents run side by side, and the state is carried from
 window to window until each document ends.
 """
@@ -14,7 +16,7 @@ window to window until each document ends.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +29,16 @@ from lodestar.sources.tables import read_table
 
 CLASSES, CLASS_WORDS, HIDDEN = 32, 32, 32
 HEAD = CLASSES * CLASS_WORDS
-#: The network is trained on this many documents at most.
-SAMPLE_DOCUMENTS = 3_000
 PASSES, STREAMS, WINDOW, RATE = 2, 64, 24, 0.05
+#: Copies of the network are averaged this often in a pass over the documents.
+ROUNDS = 4
+#: Training tokens for each copy: with fewer, copies would learn too little between averages.
+COPY_TOKENS = 2_000_000
 #: Words with at least this share of all tokens travel to every task: at most 500,000 words.
 FREQUENT_SHARE = 2e-6
 END = np.uint64(0x1E4D0FD0C)  # the token that closes a text
-_COUNT_TOKENS = 1 << 20
+_COUNT_TOKENS = _TRAINED_TOKENS = 1 << 20
+_MERGES = 16
 _LANES, _SCORED_ROWS = 4096, 1 << 15
 
 
@@ -140,7 +145,7 @@ class RecurrentModel:
             slopes["class"], slopes["class_bias"] = h.T @ d, d.sum(axis=0)
             slopes["h"] = d @ p["class"].T
             slopes["word"], slopes["word_bias"] = np.zeros_like(p["word"]), np.zeros_like(p["word_bias"])
-        order = np.argsort(of, kind="stable")
+        order = np.argsort(of.astype(np.int16), kind="stable")
         cuts = np.searchsorted(of[order], np.arange(CLASSES + 1))
         for c in range(CLASSES):
             at = order[cuts[c]:cuts[c + 1]]
@@ -160,66 +165,105 @@ class RecurrentModel:
         return out
 
 
-def train_network(ids: np.ndarray, end: int, frequency: np.ndarray, passes: int = PASSES) -> RecurrentModel:
-    """Truncated backpropagation over the token ids of many texts, each closed by
-    ``end``. The texts are read as parallel streams; states restart at each text."""
-    model = RecurrentModel.start(frequency)
-    p, squares = model.p, {k: np.full_like(v, 1e-4) for k, v in model.p.items()}
-    length = len(ids) // STREAMS
-    stream = ids[:length * STREAMS].reshape(STREAMS, length).T
-    for _ in range(passes):
-        h, last = np.zeros((STREAMS, HIDDEN), np.float32), np.full(STREAMS, end)
-        for at in range(0, length - WINDOW + 1, WINDOW):
-            target = stream[at:at + WINDOW]
-            inputs = np.vstack([last, target[:-1]])
-            seen = []
-            for t in range(WINDOW):
-                h = h * (inputs[t] != end)[:, None]
-                new, z, g = model.step(inputs[t], h)
-                seen.append((h, z, g, new))
-                h = new
-            slopes: dict[str, np.ndarray] = {}
-            model.log_probabilities(np.concatenate([s[3] for s in seen]), target.ravel(), slopes)
-            from_output = slopes.pop("h").reshape(WINDOW, STREAMS, HIDDEN)
-            back, gates = np.zeros_like(h), np.empty((WINDOW, STREAMS, 2 * HIDDEN), np.float32)
-            for t in reversed(range(WINDOW)):
-                before, z, g, _ = seen[t]
-                d = from_output[t] + back
-                gates[t, :, :HIDDEN] = d * (g - before) * z * (1 - z)
-                gates[t, :, HIDDEN:] = d * z * (1 - g * g)
-                back = (d * (1 - z) + gates[t] @ p["state"].T) * (inputs[t] != end)[:, None]
-            slopes["state"] = np.concatenate([s[0] for s in seen]).T @ gates.reshape(-1, 2 * HIDDEN)
-            order = np.argsort(inputs.ravel(), kind="stable")
-            used, first = np.unique(inputs.ravel()[order], return_index=True)
-            slopes["embed"] = np.zeros_like(p["embed"])
-            slopes["embed"][used] = np.add.reduceat(gates.reshape(-1, 2 * HIDDEN)[order], first, axis=0)
-            for k, slope in slopes.items():
-                slope = slope / STREAMS
-                squares[k] += slope * slope
-                p[k] -= RATE * slope / np.sqrt(squares[k])
-            last = target[-1]
-    return model
-
-
-def train_language_model(docs: DataFrame, vocabulary: Vocabulary, sample: int = SAMPLE_DOCUMENTS) -> RecurrentModel:
-    """Train on at most ``sample`` documents, chosen by a hash of doc_id, in one task."""
+def train_network(model: RecurrentModel, squares: dict[str, np.ndarray], ids: np.ndarray, end: int) -> None:
+    """Truncated backpropagation over the token ids of many texts, each closed by ``end``.
+    The texts are read once, as parallel streams; states restart at each text. The
+    parameters and their summed ``squares`` of slopes change in place."""
+    p = model.p
+    length = -(-len(ids) // (STREAMS * WINDOW)) * WINDOW
+    stream = np.full(STREAMS * length, end, np.int16)
+    stream[:len(ids)] = ids
+    stream = stream.reshape(STREAMS, length).T
+    real = (np.arange(STREAMS * length) < len(ids)).reshape(STREAMS, length).T
+    h, last = np.zeros((STREAMS, HIDDEN), np.float32), np.full(STREAMS, end, np.int16)
+    for at in range(0, length, WINDOW):
+        target, counted = stream[at:at + WINDOW], real[at:at + WINDOW].ravel()
+        inputs = np.vstack([last, target[:-1]])
+        going = (inputs != end)[:, :, None]
+        seen = []
+        for t in range(WINDOW):
+            h = h * going[t]
+            new, z, g = model.step(inputs[t], h)
+            seen.append((h, z, g, new))
+            h = new
+        slopes: dict[str, np.ndarray] = {}
+        model.log_probabilities(np.concatenate([s[3] for s in seen])[counted], target.ravel()[counted], slopes)
+        from_output = np.zeros((WINDOW * STREAMS, HIDDEN), np.float32)
+        from_output[counted] = slopes.pop("h")
+        from_output = from_output.reshape(WINDOW, STREAMS, HIDDEN)
+        back, gates = np.zeros_like(h), np.empty((WINDOW, STREAMS, 2 * HIDDEN), np.float32)
+        for t in reversed(range(WINDOW)):
+            before, z, g, _ = seen[t]
+            d = from_output[t] + back
+            gates[t, :, :HIDDEN] = d * (g - before) * z * (1 - z)
+            gates[t, :, HIDDEN:] = d * z * (1 - g * g)
+            back = (d * (1 - z) + gates[t] @ p["state"].T) * going[t]
+        slopes["state"] = np.concatenate([s[0] for s in seen]).T @ gates.reshape(-1, 2 * HIDDEN)
+        order = np.argsort(inputs.ravel(), kind="stable")
+        used, first = np.unique(inputs.ravel()[order], return_index=True)
+        slopes["embed"] = np.zeros_like(p["embed"])
+        slopes["embed"][used] = np.add.reduceat(gates.reshape(-1, 2 * HIDDEN)[order], first, axis=0)
+        for k, slope in slopes.items():
+            slope /= STREAMS
+            squares[k] += slope * slope
+            p[k] -= RATE * slope / np.sqrt(squares[k])
+        last = target[-1]
+
+
+def _named(flat: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Views of ``flat`` with the names and shapes of ``like``."""
+    cuts = np.cumsum([v.size for v in like.values()])[:-1]
+    return {k: part.reshape(v.shape) for (k, v), part in zip(like.items(), np.split(flat, cuts))}
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the mean of the rows (tokens, state), weighted by tokens."""
+    total, tokens = np.zeros(1), 0
+    for batch in batches:
+        for n, state in zip(batch.column("tokens").to_pylist(), batch.column("state")):
+            total, tokens = total + float(n) * np.frombuffer(state.as_buffer(), np.float32), tokens + n
+    if tokens:
+        yield pa.record_batch({"tokens": [tokens], "state": [(total / tokens).astype(np.float32).tobytes()]})
+
+
+def train_language_model(docs: DataFrame, vocabulary: Vocabulary) -> RecurrentModel:
+    """Train on every row of ``docs`` (doc_id, text), in parallel."""
     end = int(vocabulary.find(np.array([END]))[0][0])
     frequency = np.zeros(HEAD + 1)
     np.add.at(frequency, vocabulary.ids, vocabulary.counts)
     frequency[HEAD] = vocabulary.tail_tokens
-    chosen = docs.filter("doc_id IS NOT NULL").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-
-    def fit(table: pa.Table) -> pa.Table:
-        hashes, _ = _tokens(table.sort_by("doc_id").column("text"))
-        model = train_network(vocabulary.find(hashes)[0], end, frequency)
-        return pa.table({"name": list(model.p), "shape": [list(v.shape) for v in model.p.values()],
-                         "data": [v.astype(np.float32).tobytes() for v in model.p.values()]})
-
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    found = rows.groupBy().applyInArrow(fit, "name string, shape array<long>, data binary").collect()
-    if not found:
-        return RecurrentModel.start(frequency)
-    return RecurrentModel({r["name"]: np.frombuffer(r["data"], np.float32).reshape(r["shape"]) for r in found})
+    top = vocabulary.ids < HEAD
+    known = replace(vocabulary, hashes=vocabulary.hashes[top], counts=vocabulary.counts[top], ids=vocabulary.ids[top])
+    like = RecurrentModel.start(frequency).p
+    start = np.concatenate([v.ravel() for v in like.values()])
+    state = np.stack([start, np.full_like(start, 1e-4)])  # parameters, summed squares of their slopes
+    shapes = {k: np.empty(v.shape, np.bool_) for k, v in like.items()}
+
+    def trainer(state: np.ndarray):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, waiting, n, tokens = state.copy(), [], 0, 0
+            model, squares = RecurrentModel(_named(own[0], shapes)), _named(own[1], shapes)
+            for batch in batches:
+                waiting.append(known.find(_tokens(batch.column("text"))[0])[0].astype(np.int16))
+                n, tokens = n + len(waiting[-1]), tokens + len(waiting[-1])
+                if n >= _TRAINED_TOKENS:
+                    train_network(model, squares, np.concatenate(waiting), end)
+                    waiting, n = [], 0
+            if n:
+                train_network(model, squares, np.concatenate(waiting), end)
+            if tokens:
+                yield pa.record_batch({"tokens": [tokens], "state": [own.tobytes()]})
+        return run
+
+    schema, copies = "tokens long, state binary", max(1, vocabulary.tokens // COPY_TOKENS)
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS))
+    for i in range(PASSES * ROUNDS):
+        trained = docs.filter(turn == i % ROUNDS).select("text").coalesce(copies).mapInArrow(trainer(state), schema)
+        if copies > _MERGES:
+            trained = trained.repartition(_MERGES).mapInArrow(_average, schema)
+        for mean in _average(iter(trained.toArrow().to_batches())):
+            state = np.frombuffer(mean.column("state")[0].as_buffer(), np.float32).reshape(state.shape)
+    return RecurrentModel(_named(state[0], like))
 
 
 def network_scores(ids: np.ndarray, starts: np.ndarray, end: int, model: RecurrentModel) -> np.ndarray:

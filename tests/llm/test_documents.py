@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lodestar.llm import decontamination, edit_fingerprints, html_text, language, language_model, near_dups
 from lodestar.llm import packing, quotations, secrets, toxicity
@@ -152,6 +153,19 @@ def test_language_model_is_a_distribution(docs, rows):
     assert len(scores) == len(rows) and all(r.n_known == r.n_tokens and r.score < 0 for r in scores)
 
 
+def test_language_model_learns_from_every_document(spark):
+    """Only the last 300 of 3,300 documents, in the order of their hashed ids, have two words that alternate."""
+    ids = [r.id for r in spark.range(3300).orderBy(F.xxhash64("id"), "id").collect()]
+    texts = [(i, "other" if n < 3000 else "left right " * 500) for n, i in enumerate(ids)]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    counts = language_model.count_tokens(df)
+    v = language_model.read_vocabulary(counts)
+    model = language_model.train_language_model(df, v)
+    tried = spark.createDataFrame([(1, "left right " * 50), (2, "left left right right " * 25)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_documents(tried, counts, v, model).collect()}
+    assert score[1] > score[2] + 20
+
+
 def test_main_text_of_pages():
     page = ("<html><head><title>t</title></head><body><nav><a href=/>Home</a></nav><div class='site-footer'>f</div><article><header><h1>A &amp; B</h1>"
             "</header><p>One\n two<br>three<p>Four <b>five</b></article><div id=comments><p>me too</p></div></body>")
