@@ -35,11 +35,20 @@ class SecretRule:
     min_length: int = 1
 
 
+#: What follows the first line of a private key: everything up to its END line or, if that is
+#: missing, header fields, base64 lines and a shorter last one. Line ends can be written as \n.
+#: Possessive repeats keep long keys off the stack, and the atomic group asks for no trigrams.
+_BREAK = r"(?:\s|\\[nr]|[>#|\"',])*+"
+_KEY_BODY = (
+    r"(?>(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info):\x20?[^\s\\]++)*+(?:{_BREAK}[A-Za-z0-9+/]{{16,}}+)*+"
+    rf"(?:(?<=[A-Za-z0-9+/]{{16}})[\x20\t]++[A-Za-z0-9+/]++|{_BREAK}[A-Za-z0-9+/]++(?==*+[\x20\t\"',]*+(?:[\r\n\\]|(?![\s\S]))))?+=*+)")
+
 RULES = (
     SecretRule("assign", r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 2, 6),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + _KEY_BODY),
 )
 BASE_KINDS = ("assign", "access", "hex")
 

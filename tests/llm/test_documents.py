@@ -91,6 +91,19 @@ def test_secrets_equal_a_plain_scan(spark):
     assert masked[4].text == "AKIA12" and masked[4].n_chars == 99 and masked[5].text is None
 
 
+def test_no_part_of_a_private_key_survives(spark):
+    # The keys are random letters made up for the test.
+    lines = ["".join(rng.choice(list("ABCxyz019+/"), 64)) for _ in range(2000)] + ["Qw7/k9=="]
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C\n\n"
+    keys = [sep.join([first, *lines, *end]) for sep in ("\n", "\r\n", "\\n", " ", "\n> ") for end in ([last], [])]
+    keys += [f"{first}\n{fields}" + "\n".join(lines), first + "\n" + "\n".join([*lines[:3], "Qw7k"]), first]
+    texts = [f"My key: {key}\nThanks for the help." for key in keys] + [f"{keys[1]}\nand {keys[0]} end"]
+    df = spark.createDataFrame([(i, t, "en", "s", 9) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    found = [r.text for r in secrets.redact_secrets(df).orderBy("doc_id").collect()]
+    assert found == ["My key: [SECRET]\nThanks for the help."] * len(keys) + ["[SECRET]\nand [SECRET] end"]
+
+
 def test_packing_round_trip(docs, empty, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer
