@@ -39,7 +39,7 @@ GROUPS = 400
 SMALL_SHARE = 1 / 8
 _TEXTS_AT_ONCE = 256
 #: How byte-level vocabularies cut a text before merging.
-_WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
 def merge_ranks(vocabulary: dict) -> dict[bytes, int] | None:
@@ -72,7 +72,7 @@ def token_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
         vocabulary = json.load(file)
     if ranks := merge_ranks(vocabulary):
         special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
-        encoding = tiktoken.Encoding(path, pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
+        encoding = tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
         return lambda texts: [encoding.encode_to_numpy(t, allowed_special="all").astype("<u4").tobytes() for t in texts]
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
