@@ -34,6 +34,8 @@ from lodestar.sources.tables import read_table
 #: At most this many linked pairs (17 bytes each) are broadcast: all of them, or those with
 #: a larger share of all links than one in so many. Links of other pairs are joined by a shuffle.
 BROADCAST_PAIRS = 1 << 22
+#: Documents whose tokens are in memory at once.
+_DOCUMENTS = 500
 
 
 @dataclass
@@ -129,6 +131,10 @@ def write_groups(a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.nd
     return written[written > 0][:-1].tobytes()
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, _DOCUMENTS) for batch in batches for at in range(0, batch.num_rows, _DOCUMENTS))
+
+
 def _aligned(docs: DataFrame, vocabulary: str, model: str, keep_groups: bool) -> tuple[DataFrame, int]:
     """One row for each document with its links as numbers ``a * n + b``, and n."""
     sizes = len(byte_tokenizer(vocabulary).pieces), len(piece_tokenizer(model).pieces)
@@ -138,7 +144,7 @@ def _aligned(docs: DataFrame, vocabulary: str, model: str, keep_groups: bool) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = byte_tokenizer(vocabulary), piece_tokenizer(model)
-        for batch in batches:
+        for batch in _portions(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 text = text.as_py() or ""
@@ -150,8 +156,7 @@ def _aligned(docs: DataFrame, vocabulary: str, model: str, keep_groups: bool) ->
                 links = (a[a_cuts] * sizes[1] + b[b_cuts]).astype(narrow).tobytes()
                 groups = write_groups(a, b, a_cuts, b_cuts)
                 rows.append((doc_id, len(a), len(b), len(a_cuts), links, sha256(groups).hexdigest() if groups else "", groups.decode() if keep_groups else None))
-            if rows:
-                yield pa.record_batch([pa.array(c, types[n]) for n, c in zip(names, zip(*rows))], names=names)
+            yield pa.record_batch([pa.array(c, types[n]) for n, c in zip(names, zip(*rows))], names=names)
 
     schema = "doc_id long, n_a long, n_b long, n_groups long, links binary, groups_sha256 string" + ", groups string" * keep_groups
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema), sizes[1]
@@ -166,7 +171,7 @@ def _read_links(column: pa.Array, n_links: pa.Array) -> tuple[np.ndarray, np.nda
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _portions(batches):
         pair, n = np.unique(_read_links(batch.column("links"), batch.column("n_groups"))[0], return_counts=True)
         yield pa.record_batch({"pair": pair, "n": n})
 
@@ -195,7 +200,7 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: str, keep_groups: bool
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, n, best = table.value
-        for batch in batches:
+        for batch in _portions(batches):
             link, row = _read_links(batch.column("links"), batch.column("n_groups"))
             at = np.minimum(np.searchsorted(pair, link), max(len(pair) - 1, 0))
             found = pair[at] == link if len(pair) else np.zeros(len(link), bool)
