@@ -90,6 +90,37 @@ def norm_ppf_array(p: np.ndarray) -> np.ndarray:
     return np.where(np.abs(q) <= 0.425, q * ratio(_PPF_CENTRE, 0.180625 - q * q), tail)
 
 
+#: Ranks this close to either end are scored one by one.
+_SCORED_RANKS = 1000
+
+
+def normal_score_sums(first: np.ndarray, last: np.ndarray, n: np.ndarray, power: int = 1) -> np.ndarray:
+    """Sum over the ranks ``first`` to ``last`` among ``n`` of their normal scores (the
+    inverse normal CDF of ``(rank - 3/8) / (n + 1/4)``) or, with ``power=2``, of their squares.
+
+    A long stretch of ranks away from the ends is integrated by the midpoint rule and its
+    first correction, so a value that occurs a billion times costs as much as a rare one.
+    """
+    first, last, n = (np.asarray(v, np.int64) for v in (first, last, n))
+    lo, hi = np.maximum(first, _SCORED_RANKS + 1), np.minimum(last, n - _SCORED_RANKS)
+    long = hi - lo >= _SCORED_RANKS
+    lo, hi = np.where(long, lo, last + 1), np.where(long, hi, last)
+    out = np.zeros(len(n))
+    for start, stop in ((first, lo - 1), (hi + 1, last)):
+        count = stop - start + 1
+        row = np.repeat(np.arange(len(n)), count)
+        rank = np.arange(len(row)) - np.repeat(np.cumsum(count) - count - start, count)
+        out += np.bincount(row, norm_ppf_array((rank - 0.375) / (n[row] + 0.25)) ** power, len(n))
+    if long.any():
+        size = n[long] + 0.25
+        p = np.stack([lo[long] - 0.875, hi[long] + 0.125]) / size
+        z = norm_ppf_array(p)
+        density = np.exp(-z * z / 2) / math.sqrt(2 * math.pi)
+        integral, slope = (-density, 1 / density) if power == 1 else (p - z * density, 2 * z / density)
+        out[long] += size * (integral[1] - integral[0]) - (slope[1] - slope[0]) / (24 * size)
+    return out
+
+
 def _betacf(a: float, b: float, x: float) -> float:
     qab, qap, qam = a + b, a + 1.0, a - 1.0
     c, d = 1.0, 1.0 - qab * x / qap

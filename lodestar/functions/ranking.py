@@ -102,6 +102,21 @@ def with_running_sum(df: DataFrame, order_cols: list, value: str | Column,
     return out.drop("_rk_bucket", "_rk_off", "_rk_v", *keys)
 
 
+def with_running_sums(df: DataFrame, order_cols: list[str], sums: dict[str, str],
+                      num_partitions: int | None = None) -> DataFrame:
+    """Add several running totals at once, each of the rows strictly before:
+    ``sums`` names the new columns and the columns that they add up. The order
+    must identify rows uniquely."""
+    keyed, keys = _buckets(df, order_cols, num_partitions)
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    total = lambda c, w: F.coalesce(F.sum(c).over(before(w)), F.lit(0))
+    per_bucket = keyed.groupBy("_rk_bucket").agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+    offsets = per_bucket.select("_rk_bucket", *[total(name, Window.orderBy("_rk_bucket")).alias(f"_rk_{name}") for name in sums])
+    inner = Window.partitionBy("_rk_bucket").orderBy(*keys)
+    return keyed.join(F.broadcast(offsets), "_rk_bucket").select(
+        *df.columns, *[(F.col(f"_rk_{name}") + total(c, inner)).alias(name) for name, c in sums.items()])
+
+
 def with_group_position(df: DataFrame, group_cols: list[str], order_cols: list,
                         name: str = "position", size_name: str = "group_size") -> DataFrame:
     """1-based position of each row inside its group in ``order_cols`` order,

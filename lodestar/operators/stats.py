@@ -51,7 +51,7 @@ def _anova_numbers(groups: list) -> tuple[int, int, float, float]:
     return k, n, ssb, ssw
 
 
-def _f_and_p(k: int, n: int, ssb: float, ssw: float) -> tuple[float | None, float | None]:
+def f_and_p(k: int, n: int, ssb: float, ssw: float) -> tuple[float | None, float | None]:
     if k < 2 or n <= k:
         return None, None
     if ssw == 0:
@@ -63,7 +63,7 @@ def _f_and_p(k: int, n: int, ssb: float, ssw: float) -> tuple[float | None, floa
 def test_anova(df: DataFrame, metric: str, group: str) -> DataFrame:
     """One-way ANOVA: F of between over within mean squares."""
     k, n, ssb, ssw = _anova_numbers(group_moments(_metric(df, metric, group)))
-    f, p = _f_and_p(k, n, ssb, ssw)
+    f, p = f_and_p(k, n, ssb, ssw)
     return df.sparkSession.createDataFrame([(k, n, f, p)], "groups bigint, n bigint, f double, p_value double")
 
 
@@ -72,7 +72,7 @@ def levene_numbers(df: DataFrame, metric: str, group: str | Column) -> tuple[int
     med = data.groupBy("g").agg(F.percentile("x", 0.5).alias("_med"))
     z = data.join(med, "g").select("g", F.abs(F.col("x") - F.col("_med")).alias("x"))
     k, n, ssb, ssw = _anova_numbers(group_moments(z))
-    f, p = _f_and_p(k, n, ssb, ssw)
+    f, p = f_and_p(k, n, ssb, ssw)
     return k, n, f, p
 
 
@@ -91,8 +91,11 @@ def t_numbers(df: DataFrame, metric: str, group: str | Column, a: str, b: str,
         F.count(F.when(F.col("g") == label, F.col("x"))).alias(f"n_{label}"),
         F.avg(F.when(F.col("g") == label, F.col("x"))).alias(f"m_{label}"),
         F.var_samp(F.when(F.col("g") == label, F.col("x"))).alias(f"v_{label}"))]).first()
-    na, nb = row[f"n_{a}"], row[f"n_{b}"]
-    ma, mb, va, vb = row[f"m_{a}"], row[f"m_{b}"], row[f"v_{a}"], row[f"v_{b}"]
+    return t_from_moments(*[row[f"{k}_{g}"] for k in "nmv" for g in (a, b)], equal_var)
+
+
+def t_from_moments(na: int, nb: int, ma: float, mb: float, va: float, vb: float, equal_var: bool) -> dict:
+    """t test from the counts, means and sample variances of both groups."""
     t = dfree = p = None
     if na >= 2 and nb >= 2:
         if equal_var:
@@ -140,11 +143,16 @@ def rank_sums(data: DataFrame) -> tuple[dict, dict, float, int]:
 
 def mann_whitney_numbers(df: DataFrame, metric: str, group: Column) -> dict:
     """U of group 'a' against 'b' with the tie- and continuity-corrected normal p."""
-    r, n, tie, total = rank_sums(_metric(df, metric, group).filter(F.col("g").isin("a", "b")))
-    na, nb = n.get("a", 0), n.get("b", 0)
+    r, n, tie, _ = rank_sums(_metric(df, metric, group).filter(F.col("g").isin("a", "b")))
+    return u_from_ranks(r.get("a"), n.get("a", 0), n.get("b", 0), tie)
+
+
+def u_from_ranks(rank_sum: float | None, na: int, nb: int, tie: float) -> dict:
+    """Mann-Whitney U from the rank sum of the first group and the tie term."""
+    total = na + nb
     u = p = None
     if na and nb:
-        u = r["a"] - na * (na + 1) / 2.0
+        u = rank_sum - na * (na + 1) / 2.0
         big_u = max(u, na * nb - u)
         mu = na * nb / 2.0
         var = na * nb / 12.0 * ((total + 1) - tie / (total * (total - 1)))

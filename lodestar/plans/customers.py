@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestar.operators import baskets
 from lodestar.operators import customers as cu
 from lodestar.session import checkpoint, checkpoint_dir
 from lodestar.sources import read_table, write_table
@@ -154,6 +155,13 @@ FROM g LEFT JOIN s USING (cohort, month)
 """
 
 
+def basket_rules(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Which products are bought together, for cross-selling: rules over the products of an
+    invoice, guests included, cancellations and free lines left out."""
+    lines = read_table(spark, data_dir, "invoice_lines").filter("NOT contains(invoice, 'C') AND quantity > 0 AND price > 0")
+    return baskets.basket_rules(lines, "invoice", "stock_code", min_share)
+
+
 def segments_at(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     """RFM segments as they stood at ``as_of``: only lines invoiced before it count."""
     lines = cu.clean_transactions(read_table(spark, data_dir, "invoice_lines"))

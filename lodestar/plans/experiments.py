@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.columns import guarded_corr
 from lodestar.operators import stats as st
+from lodestar.operators.experiments import arm_reports
 from lodestar.sources import read_table
 
 
@@ -56,6 +57,13 @@ def ab_test_report(spark: SparkSession, data_dir: str, metric: str = "total_bill
     return st.ab_test_report(bills(spark, data_dir), metric, group, a, b)
 
 
+def ab_test_by_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same report for every experiment that runs at the moment, control 'A' against
+    variant 'B'. Events that were logged twice count once."""
+    events = read_table(spark, data_dir, "experiment_events").dropDuplicates(["event_id"])
+    return arm_reports(events, "experiment", "arm", "value", "A", "B")
+
+
 def test_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
     """Course ratings of learners who watched over 75% against under 25%."""
     df = read_table(spark, data_dir, "course_reviews")

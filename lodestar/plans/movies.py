@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.operators import factors
 from lodestar.operators import recommend as rc
 from lodestar.operators.sampling import sample_keys
-from lodestar.session import checkpoint_dir
+from lodestar.session import checkpoint, checkpoint_dir
 from lodestar.sources import read_table
 
+log = logging.getLogger(__name__)
+
 MIN_COUNT = 1000
 SAMPLE_SEED = 45
 
@@ -175,3 +180,27 @@ SAMPLE_ROWS_SQL = """
 SELECT user_id FROM (SELECT DISTINCT user_id FROM movie_ratings)
 ORDER BY md5('45:' || CAST(user_id AS VARCHAR)), user_id LIMIT 1
 """
+
+
+def mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user_id, item_id, rating) of catalogued movies; repeated ratings of a movie by a user count as their mean."""
+    ratings, movies = _tables(spark, data_dir)
+    return ratings.join(movies.select("movie_id"), "movie_id", "left_semi") \
+        .groupBy("user_id", F.col("movie_id").alias("item_id")).agg(F.avg("rating").alias("rating"))
+
+
+def rating_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the rating model on ratings held out from it, beside that of each movie's mean rating."""
+    return factors.held_out_errors(mean_ratings(spark, data_dir))
+
+
+def model_based_recommendation(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``k`` unseen movies for every user, from one model of all ratings. Logs the model's
+    error on held-out ratings beside that of movie means."""
+    ratings = checkpoint(mean_ratings(spark, data_dir))
+    error = factors.held_out_errors(ratings).first()
+    log.info("error on %s held-out ratings: model %s, movie means %s", error.ratings, error.model_rmse, error.item_mean_rmse)
+    best = factors.recommend_unseen(factors.fit_ratings(ratings), ratings, k)
+    titles = read_table(spark, data_dir, "movies").groupBy("movie_id").agg(F.min("title").alias("title"))
+    return best.withColumnRenamed("item_id", "movie_id").join(titles, "movie_id") \
+        .select("user_id", "position", "movie_id", "title", F.col("predicted").alias("predicted_rating"))

@@ -40,6 +40,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "course_reviews": _schema(
         ("review_id", L), ("course", S), ("rating", D), ("progress", D),
         ("timestamp", S), ("questions_asked", L), ("questions_answered", L)),
+    "experiment_events": _schema(
+        ("event_id", L), ("experiment", S), ("arm", S), ("user_id", L), ("occurred_at", TS), ("value", D)),
     "passengers": _schema(
         ("passenger_id", L), ("survived", L), ("pclass", L), ("name", S), ("sex", S),
         ("age", D), ("sib_sp", L), ("parch", L), ("ticket", S), ("fare", D),
