@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,8 +11,10 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import baskets
 from lodestar.operators import customers as cu
+from lodestar.operators.churn import churn_probabilities
 from lodestar.session import checkpoint, checkpoint_dir
-from lodestar.sources import read_table, write_table
+from lodestar.sources import SCHEMAS, read_table, write_table
+from lodestar.sources.exchange import read_csv_set, write_csv_sets
 
 RFM_AS_OF = datetime(2023, 12, 24)
 
@@ -162,6 +166,20 @@ def basket_rules(spark: SparkSession, data_dir: str, min_share: float = 0.01) ->
     return baskets.basket_rules(lines, "invoice", "stock_code", min_share)
 
 
+def churn_prediction(spark: SparkSession, data_dir: str, as_of: datetime = RFM_AS_OF, days: int = 90) -> DataFrame:
+    """Chance that each customer buys nothing in the next ``days`` days, beside what was
+    expected and what happened in the last ``days`` days."""
+    return churn_probabilities(cu.clean_transactions(read_table(spark, data_dir, "invoice_lines")), as_of, days)
+
+
+def invoice_year_exchange(spark: SparkSession, data_dir: str, year: int = 2023, output: str | None = None) -> DataFrame:
+    """Write all invoice lines as CSV, one data set per calendar year, to ``output`` (by
+    default a new folder below the checkpoint folder), and load those of ``year`` back."""
+    output = output or os.path.join(checkpoint_dir(spark), f"invoice-years-{uuid.uuid4().hex}")
+    write_csv_sets(read_table(spark, data_dir, "invoice_lines"), output, "year", F.year("invoice_date"))
+    return read_csv_set(spark, output, "year", year, SCHEMAS["invoice_lines"])
+
+
 def segments_at(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     """RFM segments as they stood at ``as_of``: only lines invoiced before it count."""
     lines = cu.clean_transactions(read_table(spark, data_dir, "invoice_lines"))
