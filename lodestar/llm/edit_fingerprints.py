@@ -5,6 +5,8 @@ and drawn from the step and the current character, says whether to move on. Two
 texts with a small edit distance meet again soon after each edit, so their walks
 agree at most steps: edit distance becomes Hamming distance. The fingerprint keeps
 what the walk saw at 128 random steps spread over the whole text, four bits each.
+One walk in about fifteen stays apart for long after an edit, so each text has three
+independent walks, and the two texts are as alike as their best walk says.
 Texts whose fingerprints agree on a band of samples are compared in full.
 """
 
@@ -22,10 +24,10 @@ from lodestar.llm.graph import connected_components
 from lodestar.llm.hashing import mix
 from lodestar.sources.tables import read_table
 
-SAMPLES, CONTEXT, BAND = 128, 8, 8
+WALKS, SAMPLES, CONTEXT, BAND = 3, 128, 8, 8
 _PERIOD = 1024
-_MOVES = np.random.default_rng(5).integers(0, 2, (_PERIOD, 256)).astype(np.int64)
-_MOVES[:, 0] = 0  # the end of a text holds the walk
+_MOVES = np.random.default_rng(5).integers(0, 2, (WALKS, _PERIOD, 256)).astype(np.int64)
+_MOVES[:, :, 0] = 0  # the end of a text holds the walk
 
 
 def _sampled_steps(last: int) -> dict[int, list[int]]:
@@ -41,16 +43,21 @@ def _sampled_steps(last: int) -> dict[int, list[int]]:
 
 
 def fingerprints(texts: list[str]) -> np.ndarray:
-    """(texts, 128) samples of four bits; an empty text gives zeros."""
+    """(texts, 3 * 128) samples of four bits, one walk after the other; an empty text gives zeros."""
     size = np.array([len(t) for t in texts], dtype=np.int64)
     start = np.concatenate([[0], np.cumsum(size + CONTEXT)])
     codes = np.zeros(start[-1] + CONTEXT, dtype=np.uint8)
     for a, text in zip(start, texts):
         codes[a:a + len(text)] = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32) % 255 + 1
-    out = np.zeros((len(texts), SAMPLES), dtype=np.uint8)
+    steps = _sampled_steps(4 * int(size.max(initial=0)) + 64)
+    return np.concatenate([_walk(codes, start, size, steps, moves) for moves in _MOVES], axis=1)
+
+
+def _walk(codes: np.ndarray, start: np.ndarray, size: np.ndarray, steps: dict[int, list[int]], moves: np.ndarray) -> np.ndarray:
+    """What one walk sees of each text."""
+    out = np.zeros((len(size), SAMPLES), dtype=np.uint8)
     lane = np.flatnonzero(size)
     at, end = start[lane], start[lane] + size[lane]
-    steps = _sampled_steps(4 * int(size.max(initial=0)) + 64)
     step = 0
     while len(lane):
         if step in steps:
@@ -60,7 +67,7 @@ def fingerprints(texts: list[str]) -> np.ndarray:
                 seen = (seen << np.uint64(8)) | codes[at[on] + k]
             for sample in steps[step]:
                 out[lane[on], sample] = mix(seen + np.uint64(sample)) >> np.uint64(60)
-        at += _MOVES[step % _PERIOD][codes[at]]
+        at += moves[step % _PERIOD][codes[at]]
         step += 1
         if step % 256 == 0:
             on = at < end
@@ -70,8 +77,9 @@ def fingerprints(texts: list[str]) -> np.ndarray:
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Share of equal samples, corrected for chance, from 0 to 1."""
-    return np.clip(((a == b).mean(axis=1) - 1 / 16) * 16 / 15, 0, 1)
+    """Share of equal samples of the best walk, corrected for chance, from 0 to 1."""
+    equal = (a == b).reshape(-1, WALKS, SAMPLES).mean(axis=2).max(axis=1)
+    return np.clip((equal - 1 / 16) * 16 / 15, 0, 1)
 
 
 def as_hex(prints: np.ndarray) -> pa.Array:
@@ -90,22 +98,24 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 
 def _likeness(a: str, b: str) -> Column:
-    equal = F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: x == y)
-    differing = F.size(F.filter(equal, lambda same: ~same))
-    return (1 - differing / SAMPLES - 1 / 16) * 16 / 15
+    def differing(walk: int) -> Column:
+        own = [F.split(F.substring(c, walk * SAMPLES + 1, SAMPLES), "") for c in (a, b)]
+        return F.size(F.filter(F.zip_with(*own, lambda x, y: x != y), lambda differs: differs))
+
+    return (1 - F.least(*map(differing, range(WALKS))) / SAMPLES - 1 / 16) * 16 / 15
 
 
 def edit_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
     """(doc_id, group) for documents whose fingerprints are alike.
 
-    Fingerprints that agree on one of 16 bands of eight samples are compared with the
+    Fingerprints that agree on one of 48 bands of eight samples are compared with the
     smallest doc_id of that bucket and linked from a likeness of ``least``. ``group`` is
     the smallest doc_id reachable. Equal fingerprints count as one; documents without
     an id are left out.
     """
     nodes = prints.filter("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     bands = nodes.select("node", "fingerprint", F.posexplode(
-        F.transform(F.sequence(F.lit(0), F.lit(SAMPLES - BAND), F.lit(BAND)), lambda i: F.substring("fingerprint", i + 1, F.lit(BAND)))))
+        F.transform(F.sequence(F.lit(0), F.lit(WALKS * SAMPLES - BAND), F.lit(BAND)), lambda i: F.substring("fingerprint", i + 1, F.lit(BAND)))))
     leads = bands.groupBy("pos", "col").agg(F.min(F.struct("node", "fingerprint")).alias("lead"))
     pairs = bands.join(leads, ["pos", "col"]).filter("node > lead.node") \
         .select(F.col("node").alias("u"), F.col("lead.node").alias("v"), "fingerprint", F.col("lead.fingerprint").alias("other")).distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import zlib
@@ -222,3 +223,21 @@ def test_long_conversations_reach_their_root(spark):
     found = {(r.thread_id, r.message_id): (r.up, r.depth) for r in quotations.conversation_roots(answers).collect()}
     assert found == {(7, i): (0, i) for i in range(1, 40)} | {(8, 5): (2, 1), (8, 6): (2, 1), (8, 9): (2, 2)}
     assert quotations.conversation_roots(answers.limit(0)).count() == 0
+
+
+def test_one_insertion_barely_changes_a_fingerprint():
+    texts = [" ".join(prose(int(n))) for n in rng.integers(20, 700, 300)]
+    at = [int(rng.integers(len(t))) for t in texts]
+    prints = edit_fingerprints.fingerprints(texts + [t[:i] + "x" + t[i:] for t, i in zip(texts, at)])
+    assert np.mean(edit_fingerprints.likeness(prints[:300], prints[300:]) >= 0.8) >= 0.99
+
+
+def test_edited_texts_take_the_start_of_the_next_document(docs, rows):
+    order = sorted({(r[0], r[1] or "") for r in rows if r[0] is not None})
+    found = {r.doc_id: r for r in edit_fingerprints.edited_likeness(docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"])).collect()}
+    for (doc_id, text), (_, following) in zip(order, order[1:] + order[:1]):
+        half = len(text) // 2
+        edited = text[:len(text) - half] + following[:half]
+        own, changed, after = edit_fingerprints.fingerprints([text, edited, following])
+        assert (found[doc_id].n_chars, found[doc_id].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert [found[doc_id].near_edited, found[doc_id].near_next] == [edit_fingerprints.likeness(own[None], x[None])[0] for x in (changed, after)]
