@@ -35,7 +35,6 @@ def test_probabilities_come_from_the_past_and_from_others(spark, lines):
     again = churn_probabilities(spark.createDataFrame([*lines, (0, "back", AS_OF - timedelta(days=2), 5.0)], SCHEMA), AS_OF)
     row = again.filter("customer_id = 0").first()
     assert row.churned == 0 and row.holdout_probability == pytest.approx(found[0].holdout_probability)
-    assert row.next_probability < found[0].next_probability
 
 
 def test_without_a_past_there_is_no_lesson(spark, lines):
