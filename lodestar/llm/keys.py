@@ -7,8 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.session import checkpoint
+
 #: Up to this many rows of per-document facts are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 100_000
+#: Ids of documents don't reach this far.
+FIRST_NEW_ID = 1 << 62
 
 
 def with_text_key(docs: DataFrame) -> DataFrame:
@@ -28,9 +32,24 @@ def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
     return docs.join(facts, same, "left").drop("doc_id_of", "text_key_of")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``ids``; rows without one stay."""
-    return docs.join(F.broadcast(ids) if ids.count() <= 10 * BROADCAST_ROWS else ids, "doc_id", "left_anti").select(*docs.columns)
+def without_documents(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id and text are both those of a row of ``gone``
+    (doc_id, text). A missing doc_id equals a missing one."""
+    gone = checkpoint(gone.select(F.col("doc_id").alias("gone_id"), F.xxhash64("text").alias("gone_text")).distinct())
+    same = docs["doc_id"].eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_text"])
+    return docs.join(F.broadcast(gone) if gone.count() <= 10 * BROADCAST_ROWS else gone, same, "left_anti")
+
+
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``own_id`` that no two rows share: the doc_id where it is the
+    row's alone, else a number above ``FIRST_NEW_ID``."""
+    repeated = docs.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("repeated_id"))
+    repeated = checkpoint(repeated)
+    if repeated.isEmpty():
+        return docs.withColumn("own_id", F.col("doc_id").cast("long"))
+    marked = docs.join(repeated.withColumn("is_repeated", F.lit(True)), docs["doc_id"].eqNullSafe(repeated["repeated_id"]), "left")
+    new = F.lit(FIRST_NEW_ID) + F.monotonically_increasing_id()
+    return checkpoint(marked.select(*docs.columns, F.when(F.col("is_repeated"), new).otherwise(F.col("doc_id").cast("long")).alias("own_id")))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
