@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.decontamination import find_contamination
-from lodestar.llm.keys import without_ids
-from lodestar.llm.near_dups import near_duplicates
+from lodestar.llm.decontamination import WINDOW, benchmark_windows, find_contamination
+from lodestar.llm.keys import with_own_ids, without_documents
+from lodestar.llm.near_dups import BROADCAST_IDS, near_duplicates
 from lodestar.llm.packing import default_tokenizer, pack_documents
 from lodestar.llm.secrets import redact_secrets
 from lodestar.llm.toxicity import drop_toxic, train_on_labels
@@ -30,20 +30,22 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of every group that shares 80 % of its five-word
-    shingles, and one row of each doc_id."""
-    groups = checkpoint(near_duplicates(docs))
-    kept = without_ids(docs, groups.filter(~F.col("kept")).select("doc_id").distinct())
-    repeated = groups.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    return without_ids(kept, repeated).unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    """Keep one row of every group of texts that share 80 % of their five-word shingles: the
+    one with the smallest doc_id. Different texts with the same doc_id, or without one, are
+    documents of their own."""
+    docs = with_own_ids(docs)
+    groups = near_duplicates(docs.select(F.col("own_id").alias("doc_id"), "text"))
+    copies = checkpoint(groups.filter(~F.col("kept")).select(F.col("doc_id").alias("own_id")))
+    return docs.join(F.broadcast(copies) if copies.count() <= BROADCAST_IDS else copies, "own_id", "left_anti").drop("own_id")
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain ten or more words in a row of a benchmark text."""
-    found = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return without_ids(docs, checkpoint(found.filter("n_hit > 0").select("doc_id").distinct()))
+    """Drop documents that contain ten or more words in a row of a benchmark text. Shorter
+    benchmark texts, such as "Yes", are no evidence."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    telling = benchmark_windows(benchmark).filter(F.col("size") >= WINDOW).select("item_id")
+    found = find_contamination(docs, benchmark.join(telling, "item_id", "left_semi"))
+    return without_documents(docs, found.filter("n_hit > 0"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
