@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.columns import quoted
 from lodestar.functions.moments import pairwise_correlation
-from lodestar.functions.quantiles import column_percentiles
+from lodestar.functions.quantiles import column_percentiles, group_percentiles
 from lodestar.operators.profile import is_numeric, rows_of
 
 
@@ -125,9 +125,9 @@ def impute_statistic(df: DataFrame, num_cols: list[str], text_cols: list[str],
 
 def group_statistic(df: DataFrame, col: str, group: str, method: str = "mean") -> DataFrame:
     """Mean or median of ``col`` per non-null group value."""
-    x = quoted(col).cast("double")
-    stat = F.avg(x) if method == "mean" else F.percentile(x, 0.5)
-    return df.filter(quoted(group).isNotNull()).groupBy(group).agg(stat.alias("_fill"))
+    if method == "median":
+        return group_percentiles(df, [group], col, [0.5]).select(group, F.col("percentiles")[0].alias("_fill"))
+    return df.filter(quoted(group).isNotNull()).groupBy(group).agg(F.avg(quoted(col).cast("double")).alias("_fill"))
 
 
 def impute_by_group(df: DataFrame, col: str, group: str, method: str = "mean") -> DataFrame:

@@ -1,9 +1,9 @@
 """Table profiling: column roles, summaries, correlations, histograms.
 
-Every profile is computed in one pass over the table: one wide aggregate
-whose single output row is turned into one row per column inside Spark
-(``explode`` of an array of per-column structs), so the number of scans does
-not grow with the number of columns and nothing goes through the driver.
+Every profile is one wide aggregate whose single output row is turned into one
+row per column inside Spark (``explode`` of an array of per-column structs), so
+the number of scans does not grow with the number of columns. Only percentiles,
+a few numbers per column, pass through the driver.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from lodestar.functions.columns import quoted
 from lodestar.functions.moments import pairwise_correlation
+from lodestar.functions.quantiles import column_percentiles, group_percentiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -74,12 +75,11 @@ def profile_table(df: DataFrame, ps: tuple = (0.0, 0.05, 0.5, 0.95, 0.99, 1.0))
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, f in enumerate(df.schema.fields):
         aggs.append(F.count_if(quoted(f.name).isNull()).alias(f"n{i}"))
-        if is_numeric(f.dataType):
-            aggs.append(F.percentile(quoted(f.name).cast("double"), list(ps)).alias(f"q{i}"))
     agg = df.agg(*aggs)
+    percentiles = column_percentiles(df, numeric_columns(df), list(ps))
     structs = []
     for i, f in enumerate(df.schema.fields):
-        q = F.col(f"q{i}") if is_numeric(f.dataType) else F.lit(None).cast("array<double>")
+        q = F.array(*map(F.lit, percentiles.get(f.name, [None]))).cast("array<double>")
         structs.append(F.struct(F.lit(f.name).alias("column"), F.lit(i + 1).alias("position"),
                                 F.lit(f.dataType.simpleString()).alias("type"),
                                 F.col(f"n{i}").alias("nulls"), q.alias("q")))
@@ -116,14 +116,14 @@ def numeric_summary(df: DataFrame, cols: list[str], ps: tuple = NUMERIC_SUMMARY_
     for i, c in enumerate(cols):
         x = quoted(c).cast("double")
         aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                 F.percentile(x, list(ps)).alias(f"p{i}")]
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
     agg = df.agg(*aggs)
+    percentiles = column_percentiles(df, cols, list(ps))
     structs = [F.struct(F.lit(c).alias("column"), F.col(f"c{i}").alias("count"),
                         F.col(f"m{i}").alias("mean"),
                         F.when(F.col(f"c{i}") >= 2, F.col(f"s{i}")).alias("std"),
                         F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"),
-                        F.col(f"p{i}").alias("p")) for i, c in enumerate(cols)]
+                        F.array(*map(F.lit, percentiles[c])).cast("array<double>").alias("p")) for i, c in enumerate(cols)]
     names = [f"p{int(round(p * 100)):02d}" for p in ps]
     return agg.select(rows_of(structs)).select(
         "r.column", "r.count", "r.mean", "r.std", "r.min",
@@ -135,10 +135,10 @@ def target_by_category(df: DataFrame, cols: list[str], target: str) -> DataFrame
     rounded half-to-even to whole numbers; rows without a target skipped."""
     long = long_values(df.filter(quoted(target).isNotNull()), cols, keep=[target]) \
         .filter(F.col("value").isNotNull())
-    return long.groupBy("column", "value").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.bround(F.avg(target), 0).alias("target_mean"),
-        F.bround(F.percentile(F.col(target).cast("double"), 0.5), 0).alias("target_median"))
+    means = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"), F.bround(F.avg(target), 0).alias("target_mean"))
+    medians = group_percentiles(long, ["column", "value"], target, [0.5])
+    return means.join(medians, ["column", "value"]).select(
+        "column", "value", "count", "target_mean", F.bround(F.col("percentiles")[0], 0).alias("target_median"))
 
 
 def numeric_by_target(df: DataFrame, cols: list[str], target: str) -> DataFrame:
@@ -228,9 +228,8 @@ def box_summary(df: DataFrame, metric: str, group: str) -> DataFrame:
     """Quartiles, 1.5-IQR whiskers and outlier count of ``metric`` per group."""
     data = df.select(F.col(group).cast("string").alias("group"), quoted(metric).cast("double").alias("x")) \
              .filter(F.col("x").isNotNull() & F.col("group").isNotNull())
-    q = data.groupBy("group").agg(F.percentile("x", [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select("group", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
+    q = group_percentiles(data, ["group"], "x", [0.25, 0.5, 0.75])
+    q = q.select("group", *[F.col("percentiles")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1")) \
          .withColumn("_lo", F.col("q1") - 1.5 * F.col("iqr")) \
          .withColumn("_hi", F.col("q3") + 1.5 * F.col("iqr"))

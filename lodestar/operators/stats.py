@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from lodestar.functions import distributions as dist
 from lodestar.functions.columns import quoted
+from lodestar.functions.quantiles import group_percentiles
 from lodestar.functions.ranking import with_row_number, with_running_sum
 
 ALPHA = 0.05
@@ -69,7 +70,7 @@ def test_anova(df: DataFrame, metric: str, group: str) -> DataFrame:
 
 def levene_numbers(df: DataFrame, metric: str, group: str | Column) -> tuple[int, int, float | None, float | None]:
     data = _metric(df, metric, group)
-    med = data.groupBy("g").agg(F.percentile("x", 0.5).alias("_med"))
+    med = group_percentiles(data, ["g"], "x", [0.5]).select("g", F.col("percentiles")[0].alias("_med"))
     z = data.join(med, "g").select("g", F.abs(F.col("x") - F.col("_med")).alias("x"))
     k, n, ssb, ssw = _anova_numbers(group_moments(z))
     f, p = f_and_p(k, n, ssb, ssw)

@@ -6,6 +6,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestar.functions.quantiles import column_percentiles
 from lodestar.operators import encode as en
 from lodestar.operators import evaluate as ev
 from lodestar.operators import features as fe
@@ -40,7 +41,7 @@ class PassengerFeatures:
     def fit(self, train: DataFrame) -> "PassengerFeatures":
         base = derived(train)
         self.age_by_title = checkpoint(group_statistic(base, "age", "title", "median").select("title", "_fill"))
-        self.age_median = base.agg(F.percentile("age", 0.5)).first()[0]
+        self.age_median = column_percentiles(base, ["age"], [0.5])["age"][0]
         self.port = mode_values(base, ["embarked"])["embarked"]
         filled = self._fill(base)
         self.fences = ou.fences(filled, ["age", "fare"], 0.25, 0.75)
