@@ -79,7 +79,7 @@ def profile_table(df: DataFrame, ps: tuple = (0.0, 0.05, 0.5, 0.95, 0.99, 1.0))
     percentiles = column_percentiles(df, numeric_columns(df), list(ps))
     structs = []
     for i, f in enumerate(df.schema.fields):
-        q = F.array(*map(F.lit, percentiles.get(f.name, [None]))).cast("array<double>")
+        q = F.array(*map(F.lit, percentiles.get(f.name, [None] * len(ps)))).cast("array<double>")
         structs.append(F.struct(F.lit(f.name).alias("column"), F.lit(i + 1).alias("position"),
                                 F.lit(f.dataType.simpleString()).alias("type"),
                                 F.col(f"n{i}").alias("nulls"), q.alias("q")))
