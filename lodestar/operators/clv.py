@@ -2,22 +2,25 @@
 Lee, 2005) and gamma-gamma order values (Fader and Hardie, 2013).
 
 Fitting maximises the mean log-likelihood minus ``penalizer * sum(params^2)``
-over the log-parameters with BFGS on the driver. Each evaluation is one
-Spark aggregate over the customer summary grouped to distinct
-``(x, t_x, T)`` (or ``(x, m)``) rows with a weight. The log-gamma terms of
-both likelihoods depend only on the purchase count ``x``, so they come from
-a frequency histogram (one row per distinct count) instead of needing a
-log-gamma function in Spark SQL. Time is scaled by ``10 / max(T)`` while
-fitting, and the scale parameter is mapped back afterwards.
+over the log-parameters with Newton steps. A Spark job adds up the likelihood
+and its slopes at many parameter points at once, over the customer summary
+grouped to distinct ``(x, t_x, T)`` (or ``(x, m)``) rows with a weight: one job
+gives a point's neighbourhood and so the curvature, the next tries several step
+lengths. The log-gamma terms of both likelihoods depend only on the purchase
+count ``x``, so they come from a frequency histogram (one row per distinct
+count). Time is scaled by ``10 / max(T)`` while fitting, and the scale parameter
+is mapped back afterwards.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,38 +35,36 @@ def digamma(x: float) -> float:
     return result + math.log(x) - 0.5 / x - f * (1 / 12 - f * (1 / 120 - f * (1 / 252 - f * (1 / 240 - f / 132))))
 
 
-def bfgs(fun, x0: np.ndarray, max_iter: int = 200, gtol: float = 1e-9) -> np.ndarray:
-    """Minimise ``fun(x) -> (value, gradient)`` with BFGS and a backtracking
-    Armijo line search."""
-    x = np.asarray(x0, float)
-    f, g = fun(x)
-    h = np.eye(len(x))
-    for _ in range(max_iter):
-        if np.max(np.abs(g)) < gtol:
-            break
-        d = -h @ g
-        if d @ g >= 0:
-            h = np.eye(len(x))
-            d = -g
-        step = 1.0
-        while True:
-            xn = x + step * d
-            fn, gn = fun(xn)
-            if np.isfinite(fn) and fn <= f + 1e-4 * step * (g @ d):
-                break
-            step *= 0.5
-            if step < 1e-12:
-                return x
-        s, y = xn - x, gn - g
-        if s @ y > 1e-12:
-            rho = 1.0 / (y @ s)
-            i = np.eye(len(x))
-            h = (i - rho * np.outer(s, y)) @ h @ (i - rho * np.outer(y, s)) + rho * np.outer(s, s)
-        if abs(f - fn) <= 1e-15 * max(1.0, abs(f)) and np.max(np.abs(s)) < 1e-12:
-            x, f, g = xn, fn, gn
-            break
-        x, f, g = xn, fn, gn
-    return x
+def minimise(evaluate: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], x: np.ndarray,
+             max_steps: int = 100, tolerance: float = 1e-7, width: float = 1e-4) -> np.ndarray:
+    """The point where the slope is flatter than ``tolerance`` in every direction.
+
+    ``evaluate`` takes points, one per row, and gives their values and slopes."""
+    around = width * np.concatenate([np.zeros((1, len(x))), np.eye(len(x)), -np.eye(len(x))])
+    for _ in range(max_steps):
+        _, slopes = evaluate(x + around)
+        slope = slopes[0]
+        if np.abs(slope).max() < tolerance:
+            return x
+        curvature = (slopes[1:len(x) + 1] - slopes[len(x) + 1:]) / (2 * width)
+        bend, axes = np.linalg.eigh((curvature + curvature.T) / 2)
+        step = -axes @ ((axes.T @ slope) / np.maximum(np.abs(bend), 1e-8))
+        step *= min(1.0, 3 / np.abs(step).max())
+        tried = x + step * 0.5 ** np.arange(12)[:, None]
+        values, _ = evaluate(tried)
+        x = tried[np.nanargmin(values)]
+    raise ArithmeticError(f"no optimum after {max_steps} steps; the slope is {slope}")
+
+
+def weighted_sums(rows: DataFrame, terms: Callable[..., np.ndarray]) -> np.ndarray:
+    """Sum over all rows of ``terms(*columns)``, an array that doesn't depend on their number.
+    Every task sends one such array."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(terms(*[c.to_numpy(zero_copy_only=False) for c in batch.columns]) for batch in batches)
+        yield pa.record_batch({"total": pa.array([np.ravel(total).tolist()], pa.list_(pa.float64()))})
+
+    parts = [np.array(r["total"]) for r in rows.mapInArrow(run, "total array<double>").collect()]
+    return sum(p for p in parts if len(p) > 1)
 
 
 @dataclass
@@ -74,23 +75,21 @@ class BetaGeo:
     b: float
 
 
-def _bgnbd_terms(grouped: DataFrame, r: float, alpha: float, a: float, b: float) -> dict:
-    """Weighted sums of the non-gamma part of the BG/NBD log-likelihood and
-    its derivatives in (r, alpha, a, b)."""
-    x, tx, big_t, w = F.col("x"), F.col("tx"), F.col("T"), F.col("w")
-    u = -(F.lit(r) + x) * F.log(F.lit(alpha) + big_t)
-    v = F.when(x > 0, F.log(F.lit(a)) - F.log(F.lit(b) + x - 1) - (F.lit(r) + x) * F.log(F.lit(alpha) + tx))
-    top = F.greatest(u, F.coalesce(v, u))
-    eu, ev = F.exp(u - top), F.coalesce(F.exp(v - top), F.lit(0.0))
-    su, sv = eu / (eu + ev), ev / (eu + ev)
-    ll = top + F.log(eu + ev)
-    dr = su * -F.log(F.lit(alpha) + big_t) + sv * -F.coalesce(F.log(F.lit(alpha) + tx), F.lit(0.0))
-    dalpha = su * -(F.lit(r) + x) / (F.lit(alpha) + big_t) + sv * -(F.lit(r) + x) / (F.lit(alpha) + tx)
-    da = sv / F.lit(a)
-    db = sv * -F.coalesce(1.0 / (F.lit(b) + x - 1), F.lit(0.0))
-    row = grouped.agg(*[F.sum(w * e).alias(n) for n, e in
-                        (("ll", ll), ("dr", dr), ("dalpha", dalpha), ("da", da), ("db", db))]).first()
-    return row.asDict()
+def _bgnbd_terms(x: np.ndarray, tx: np.ndarray, age: np.ndarray, w: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Weighted sums of the non-gamma part of the BG/NBD log-likelihood and of its
+    derivatives in (r, alpha, a, b), for each point."""
+    out = []
+    for r, alpha, a, b in points:
+        bought = x > 0
+        before = np.where(bought, b + x - 1, 1.0)
+        active = -(r + x) * np.log(alpha + age)
+        gone = np.where(bought, np.log(a) - np.log(before) - (r + x) * np.log(alpha + tx), -np.inf)
+        likelihood = np.logaddexp(active, gone)
+        is_active, is_gone = np.exp(active - likelihood), np.exp(gone - likelihood)
+        out.append([w @ term for term in (
+            likelihood, -is_active * np.log(alpha + age) - is_gone * np.log(alpha + tx),
+            -(r + x) * (is_active / (alpha + age) + is_gone / (alpha + tx)), is_gone / a, -is_gone / before)])
+    return np.array(out)
 
 
 def fit_bgnbd(summary: DataFrame, frequency: str = "frequency", recency: str = "recency", age: str = "t",
@@ -105,30 +104,30 @@ def fit_bgnbd(summary: DataFrame, frequency: str = "frequency", recency: str = "
     hist = {r["x"]: r["w"] for r in checkpointed.groupBy("x").agg(F.sum("w").alias("w")).collect()}
     total = sum(hist.values())
 
-    def fun(theta: np.ndarray):
-        r, alpha, a, b = np.exp(theta)
-        s = _bgnbd_terms(checkpointed, r, alpha, a, b)
-        g_ll = g_r = g_alpha = g_a = g_b = 0.0
-        for x, w in hist.items():
-            g_ll += w * (math.lgamma(r + x) - math.lgamma(r) + r * math.log(alpha)
-                         + math.lgamma(a + b) + math.lgamma(b + x) - math.lgamma(b) - math.lgamma(a + b + x))
-            g_r += w * (digamma(r + x) - digamma(r) + math.log(alpha))
-            g_alpha += w * r / alpha
-            g_a += w * (digamma(a + b) - digamma(a + b + x))
-            g_b += w * (digamma(a + b) + digamma(b + x) - digamma(b) - digamma(a + b + x))
-        ll = (g_ll + s["ll"]) / total
-        grads = np.array([g_r + s["dr"], g_alpha + s["dalpha"], g_a + s["da"], g_b + s["db"]]) / total
-        params = np.array([r, alpha, a, b])
-        value = -ll + penalizer * float(params @ params)
-        # chain rule to log-parameters
-        grad = (-grads + 2 * penalizer * params) * params
-        return value, grad
-
-    theta = bfgs(fun, np.log([1.0, 1.0, 1.0, 1.0]))
+    def evaluate(thetas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        points = np.exp(thetas)
+        sums = weighted_sums(checkpointed, lambda *columns: _bgnbd_terms(*columns, points)).reshape(-1, 5)
+        for (r, alpha, a, b), total_terms in zip(points, sums):
+            for x, w in hist.items():
+                total_terms += w * np.array([
+                    math.lgamma(r + x) - math.lgamma(r) + r * math.log(alpha)
+                    + math.lgamma(a + b) + math.lgamma(b + x) - math.lgamma(b) - math.lgamma(a + b + x),
+                    digamma(r + x) - digamma(r) + math.log(alpha), r / alpha, digamma(a + b) - digamma(a + b + x),
+                    digamma(a + b) + digamma(b + x) - digamma(b) - digamma(a + b + x)])
+        return _penalised(sums / total, points, penalizer)
+
+    theta = minimise(evaluate, np.zeros(4))
     r, alpha, a, b = np.exp(theta)
     return BetaGeo(float(r), float(alpha / scale), float(a), float(b))
 
 
+def _penalised(mean_terms: np.ndarray, points: np.ndarray, penalizer: float) -> tuple[np.ndarray, np.ndarray]:
+    """Values to minimise and their slopes in the log-parameters, from the mean log-likelihood
+    and its derivatives in the parameters."""
+    values = penalizer * (points ** 2).sum(axis=1) - mean_terms[:, 0]
+    return values, (2 * penalizer * points - mean_terms[:, 1:]) * points
+
+
 def _hyp2f1(a: np.ndarray, b: np.ndarray, c: np.ndarray, z: np.ndarray, terms: int = 1_000_000) -> np.ndarray:
     """Hypergeometric series, summed until it no longer changes."""
     total = np.ones_like(z)
@@ -190,38 +189,36 @@ class GammaGamma:
     v: float
 
 
+def _gamma_gamma_terms(x: np.ndarray, m: np.ndarray, w: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Weighted sums of the non-gamma part of the gamma-gamma log-likelihood and of its
+    derivatives in (p, q, v), for each point."""
+    out = []
+    for p, q, v in points:
+        scale = np.log(v + x * m)
+        own = x * (np.log(m) + np.log(x) - scale)
+        out.append([w @ term for term in (p * own - np.log(m) - q * scale, own, -scale, -(p * x + q) / (v + x * m))])
+    return np.array(out)
+
+
 def fit_gamma_gamma(summary: DataFrame, frequency: str = "frequency", monetary: str = "monetary",
                     penalizer: float = 0.01) -> GammaGamma:
     """Penalised maximum-likelihood gamma-gamma parameters (p, q, v)."""
     data = summary.filter((F.col(frequency) > 0) & (F.col(monetary) > 0)).select(
         F.col(frequency).cast("double").alias("x"), F.col(monetary).cast("double").alias("m"))
     grouped = data.groupBy("x", "m").agg(F.count(F.lit(1)).cast("double").alias("w")).checkpoint(eager=True)
-    const = grouped.agg(F.sum(F.col("w") * F.col("x") * F.log("m")).alias("xlm"),
-                        F.sum(F.col("w") * F.log("m")).alias("lm"),
-                        F.sum(F.col("w") * F.col("x") * F.log("x")).alias("xlx")).first()
     hist = {r["x"]: r["w"] for r in grouped.groupBy("x").agg(F.sum("w").alias("w")).collect()}
     total = sum(hist.values())
 
-    def fun(theta: np.ndarray):
-        p, q, v = np.exp(theta)
-        x, m, w = F.col("x"), F.col("m"), F.col("w")
-        lv = F.log(F.lit(v) + x * m)
-        s = grouped.agg(F.sum(w * x * lv).alias("xl"), F.sum(w * lv).alias("l"),
-                        F.sum(w * (F.lit(p) * x + F.lit(q)) / (F.lit(v) + x * m)).alias("dv")).first()
-        ll = g_p = g_q = 0.0
-        for xv, wv in hist.items():
-            ll += wv * (math.lgamma(p * xv + q) - math.lgamma(p * xv) - math.lgamma(q) + q * math.log(v))
-            g_p += wv * xv * (digamma(p * xv + q) - digamma(p * xv))
-            g_q += wv * (digamma(p * xv + q) - digamma(q) + math.log(v))
-        ll += p * const["xlm"] - const["lm"] + p * const["xlx"] - p * s["xl"] - q * s["l"]
-        g_p += const["xlm"] + const["xlx"] - s["xl"]
-        g_q += -s["l"]
-        g_v = total * q / v - s["dv"]
-        params = np.array([p, q, v])
-        value = -ll / total + penalizer * float(params @ params)
-        grad = (-np.array([g_p, g_q, g_v]) / total + 2 * penalizer * params) * params
-        return value, grad
-
-    theta = bfgs(fun, np.log([1.0, 1.0, 1.0]))
+    def evaluate(thetas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        points = np.exp(thetas)
+        sums = weighted_sums(grouped, lambda *columns: _gamma_gamma_terms(*columns, points)).reshape(-1, 4)
+        for (p, q, v), total_terms in zip(points, sums):
+            for x, w in hist.items():
+                total_terms += w * np.array([
+                    math.lgamma(p * x + q) - math.lgamma(p * x) - math.lgamma(q) + q * math.log(v), x * (digamma(p * x + q) - digamma(p * x)),
+                    digamma(p * x + q) - digamma(q) + math.log(v), q / v])
+        return _penalised(sums / total, points, penalizer)
+
+    theta = minimise(evaluate, np.zeros(3))
     p, q, v = np.exp(theta)
     return GammaGamma(float(p), float(q), float(v))

@@ -16,10 +16,6 @@ from lodestar.sources import read_table, write_table
 
 LIFETIME_AS_OF = datetime(2023, 12, 24)
 
-# Gamma-gamma parameters used when none are given: a mean order value model
-# with shape p, mixing shape q (> 1 so the population mean exists) and scale v.
-DEFAULT_GAMMA_GAMMA = {"p": 3.0, "q": 4.0, "v": 20.0}
-
 
 def lifetime_summary_table(spark: SparkSession, data_dir: str,
                            as_of: datetime = LIFETIME_AS_OF) -> DataFrame:
@@ -42,13 +38,15 @@ def materialised_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_order_value(spark: SparkSession, data_dir: str, p: float | None = None,
                          q: float | None = None, v: float | None = None) -> DataFrame:
-    """Expected mean order value per repeat customer under gamma-gamma
-    parameters (p, q, v)."""
-    params = dict(DEFAULT_GAMMA_GAMMA)
-    params.update({k: val for k, val in (("p", p), ("q", q), ("v", v)) if val is not None})
-    summary = lifetime_summary_table(spark, data_dir)
-    return summary.select("customer_id", lt.expected_average_profit(**params)
-                          .alias("expected_average_profit"))
+    """Expected mean order value per repeat customer under the gamma-gamma model with the
+    parameters (p, q, v), fitted to these customers unless all three are given."""
+    summary = materialised_summary(spark, data_dir)
+    if None in (p, q, v):
+        if (p, q, v) != (None, None, None):
+            raise ValueError("give all of p, q and v, or none of them")
+        model = clv.fit_gamma_gamma(summary, penalizer=GAMMA_GAMMA_PENALIZER)
+        p, q, v = model.p, model.q, model.v
+    return summary.select("customer_id", lt.expected_average_profit(p, q, v).alias("expected_average_profit"))
 
 
 # DuckDB statement of the lifetime summary.
@@ -76,6 +74,7 @@ SELECT customer_id,
 FROM c GROUP BY customer_id HAVING count(DISTINCT invoice) > 1
 """
 
+# With p = 3, q = 4 and v = 20.
 EXPECTED_ORDER_VALUE_SQL = f"""
 SELECT customer_id, 3.0 * (20.0 + frequency * monetary) / (3.0 * frequency + 4.0 - 1) AS expected_average_profit
 FROM ({LIFETIME_SUMMARY_SQL}) s

@@ -10,6 +10,12 @@ from lodestar.plans import (advertising, cleaning, customers, experiments, featu
 from tests.conftest import duckdb_views
 from tests.helpers import assert_same_rows
 
+
+
+def order_value_of_given_model(spark, data_dir):
+    return lifetime.expected_order_value(spark, data_dir, p=3.0, q=4.0, v=20.0)
+
+
 CASES = [
     (customers.rfm_segmentation, customers.RFM_SEGMENTS_SQL),
     (customers.segment_profile, customers.SEGMENT_PROFILE_SQL),
@@ -17,7 +23,7 @@ CASES = [
     (customers.cohort_retention, customers.COHORT_RETENTION_SQL),
     (features.home_quality_total, features.HOME_QUALITY_TOTAL_SQL),
     (lifetime.lifetime_summary, lifetime.LIFETIME_SUMMARY_SQL),
-    (lifetime.expected_order_value, lifetime.EXPECTED_ORDER_VALUE_SQL),
+    (order_value_of_given_model, lifetime.EXPECTED_ORDER_VALUE_SQL),
     (personas.persona_segmentation, personas.PERSONA_SEGMENTS_SQL),
     (personas.persona_lookup, personas.PERSONA_LOOKUP_SQL),
     (personas.persona_price_pivot, personas.PERSONA_PRICE_PIVOT_SQL),
