@@ -83,18 +83,9 @@ def split_folds(spark: SparkSession, data_dir: str, k: int = 5, stratify_by: str
 
 
 def fold_neighbours(spark: SparkSession, data_dir: str, k: int, folds: int = 5) -> DataFrame:
-    """For every patient, its ``k`` nearest patients from the other folds.
-
-    Reference rows are copied once per fold they serve (``folds - 1``
-    copies), and the fold is part of the join key, so held-out rows never
-    see their own fold.
-    """
+    """For every patient, its ``k`` nearest patients from the other folds."""
     df = ev.assign_folds(standardized_patients(spark, data_dir), "patient_id", folds, "outcome")
-    query = df.withColumn("_fold", F.col("fold"))
-    others = F.filter(F.sequence(F.lit(1), F.lit(folds)), lambda f: f != F.col("fold"))
-    ref = df.withColumn("_fold", F.explode(others))
-    nb = nearest_neighbours(query, ref, "patient_id", PATIENT_FEATURES, k, scope="_fold",
-                            payload=("outcome",))
+    nb = nearest_neighbours(df, df, "patient_id", PATIENT_FEATURES, k, apart="fold", payload=("outcome",))
     truth = df.select(F.col("patient_id").alias("qid"), "fold", F.col("outcome").alias("actual"))
     return nb.join(truth, "qid")
 

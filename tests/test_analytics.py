@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestar.operators import linear as li
+from lodestar.operators import neighbours
 from lodestar.operators import stats as st
 from lodestar.operators.evaluate import auc_by, holdout_split
 from lodestar.operators.neighbours import nearest_neighbours
@@ -50,6 +51,44 @@ def test_scoped_neighbours_never_cross_scopes(spark):
     assert len(nb) == 200 * 4
 
 
+@pytest.mark.parametrize("cell_target", [3, 40, None])
+def test_neighbours_from_other_folds(spark, cell_target):
+    """A third of all rows at one point, and numbers of very different size."""
+    x, ids = _points(300, 3, 6)
+    x[:100] = x[7]
+    x = x * [1, 1000, 0.001] + [0, 1e6, 5]
+    df = spark.createDataFrame(pd.DataFrame(x, columns=["a", "b", "c"]).assign(id=ids, fold=ids % 4, label=ids * 2))
+    got = nearest_neighbours(df, df, "id", ["a", "b", "c"], 5, apart="fold", payload=("label",), cell_target=cell_target).toPandas()
+    assert (got["label"] == 2 * got["rid"]).all()
+    got = got.sort_values(["qid", "rank"]).groupby("qid")["rid"].apply(list).to_dict()
+    d2 = sum((x[:, None, f] - x[None, :, f]) ** 2 for f in range(3))
+    for qi in range(len(x)):
+        order = sorted((j for j in range(len(x)) if ids[j] % 4 != ids[qi] % 4), key=lambda j: (d2[qi, j], ids[j]))
+        assert got[int(ids[qi])] == [int(ids[j]) for j in order[:5]]
+
+
+def test_without_reference_rows_there_are_no_neighbours(spark):
+    df = spark.createDataFrame([(1, 2.0, "p")], "id long, a double, label string")
+    found = nearest_neighbours(df, df.limit(0), "id", ["a"], 3, payload=("label",))
+    assert found.columns == ["qid", "rid", "rank", "dist", "label"] and found.count() == 0
+
+
+def test_the_share_of_compared_pairs_falls_with_more_rows(spark, monkeypatch):
+    shares = []
+    packed = neighbours._packed
+    for n in (500, 8000):
+        sizes = []
+        monkeypatch.setattr(neighbours, "_packed", lambda rows, pivots: sizes.append(rows) or packed(rows, pivots))
+        x = np.random.default_rng(1).normal(size=(n, 8))
+        cols = [f"f{i}" for i in range(8)]
+        df = spark.createDataFrame(pd.DataFrame(x, columns=cols).assign(id=range(n)))
+        nearest_neighbours(df, df, "id", cols, 5).collect()
+        cells, *visits = sizes
+        held = cells.groupBy("cell").count().withColumnRenamed("count", "held")
+        shares.append(sum(v.join(held, "cell").agg(F.sum("held")).first()[0] for v in visits) / n ** 2)
+    assert shares[1] < 0.8 * shares[0]
+
+
 def _groups(spark):
     rng = np.random.default_rng(11)
     rows = [("a", float(v)) for v in rng.normal(10, 2, 60)] + [("b", float(v)) for v in rng.normal(11, 2, 45)]
