@@ -4,26 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodestar.sources.versions import version_paths, write_version
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> None:
-    """Write a result table, replacing the previous run by default.
 
-    Spark deletes the old files before it writes the new ones: a run that fails
-    midway leaves no table, and a rerun restores it. Write to a new path where
-    readers need the previous table until the new one is complete.
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
+    """Write a result table for :func:`read_written`, replacing that of the previous run.
+
+    The new table takes effect when all of it is written: a run that fails midway leaves
+    the old one readable.
     """
-    writer = df.write.mode(mode).format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    write_version(df, path, fmt, partition_by, {"header": "true"} if fmt == "csv" else {})
 
 
-def read_written(spark: SparkSession, path: str, fmt: str = "parquet",
-                 schema=None) -> DataFrame:
+def read_written(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """Read back a table written by :func:`write_table`."""
+    folders = version_paths(spark, path)
+    if not folders:
+        raise FileNotFoundError(f"no table was completed in {path}")
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
@@ -31,4 +28,4 @@ def read_written(spark: SparkSession, path: str, fmt: str = "parquet",
             reader = reader.option("inferSchema", "true")
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    return reader.load(folders)

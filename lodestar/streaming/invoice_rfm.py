@@ -1,20 +1,14 @@
 """Per-customer RFM inputs maintained over invoice lines arriving as a stream.
 
-Two Structured Streaming aggregations read the same landing folder of
-invoice-line files (declared schema, oldest files first):
+Customers are dealt to buckets. Each micro-batch of new lines is first added up per invoice,
+then merged with what the buckets of its customers hold, and only those buckets are written
+again; a batch with few customers touches few files. An invoice whose lines arrive in several
+batches, even weeks apart, counts once, and a customer with a huge share of the lines has one
+row per invoice, not per line.
 
-- spend and latest invoice date per customer, over every kept line (exact
-  repeats count each time);
-- distinct invoices per customer: a streaming de-duplication on
-  ``(customer_id, invoice)`` followed by a count. The state is keyed by the
-  pair, so a customer with a huge share of the lines is spread over all state
-  partitions.
-
-There is no watermark: a line that arrives weeks late still updates its
-customer. Both queries run in complete mode and replace their customer
-table in every micro-batch, so replaying a batch after a failure rewrites
-the same rows, and their checkpoints let a stopped job resume without losing
-or double-counting lines. The customer table is the join of the two.
+The number of the micro-batch is the version of the tables. A batch that is repeated after a
+failure starts from the version before it, so no line is lost or counted twice. Readers see
+whole versions only.
 """
 
 from __future__ import annotations
@@ -25,7 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.columns import no_nulls
+from lodestar.session import checkpoint
 from lodestar.sources.tables import SCHEMAS
+from lodestar.sources.versions import read_parts, write_parts
+
+BUCKETS = 64
+_INVOICES = "customer_id long, invoice string, last_invoice_date timestamp_ntz, total double"
+_CUSTOMERS = "customer_id long, last_invoice_date timestamp_ntz, frequency long, monetary double"
 
 
 def kept_lines(lines: DataFrame) -> DataFrame:
@@ -34,10 +34,21 @@ def kept_lines(lines: DataFrame) -> DataFrame:
                  .withColumn("total", F.col("quantity") * F.col("price")))
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+def merge_batch(lines: DataFrame, table_dir: str, version: int, buckets: int = BUCKETS) -> None:
+    """Add new invoice lines to the invoice and customer tables below ``table_dir``."""
+    spark = lines.sparkSession
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int").alias("bucket")
+    new = checkpoint(kept_lines(lines).groupBy("customer_id", "invoice").agg(
+        F.max("invoice_date").alias("last_invoice_date"), F.sum("total").alias("total")))
+    changed = [r["bucket"] for r in new.select(bucket).distinct().collect()]
+    invoices, customers = os.path.join(table_dir, "invoices"), os.path.join(table_dir, "customers")
+    known = read_parts(spark, invoices, _INVOICES, before=version, parts=[f"bucket={b}" for b in changed])
+    merged = checkpoint(known.unionByName(new).groupBy("customer_id", "invoice").agg(
+        F.max("last_invoice_date").alias("last_invoice_date"), F.sum("total").alias("total")))
+    write_parts(merged.withColumn("bucket", bucket), invoices, "bucket", changed, version)
+    totals = merged.groupBy("customer_id").agg(F.max("last_invoice_date").alias("last_invoice_date"),
+                                               F.count("*").alias("frequency"), F.sum("total").alias("monetary"))
+    write_parts(totals.withColumn("bucket", bucket), customers, "bucket", changed, version)
 
 
 def run(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_root: str,
@@ -48,25 +59,13 @@ def run(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_root:
     source = (spark.readStream.schema(SCHEMAS["invoice_lines"])
                    .option("maxFilesPerTrigger", files_per_batch)
                    .parquet(landing_dir))
-    lines = kept_lines(source)
-    spend = lines.groupBy("customer_id").agg(F.max("invoice_date").alias("last_invoice_date"),
-                                             F.sum("total").alias("monetary"))
-    invoices = (lines.select("customer_id", "invoice").dropDuplicates(["customer_id", "invoice"])
-                     .groupBy("customer_id").agg(F.count(F.lit(1)).alias("frequency")))
-    spend_path, invoice_path = os.path.join(table_dir, "spend"), os.path.join(table_dir, "invoices")
-    queries = []
-    for name, frame, path in (("spend", spend, spend_path), ("invoices", invoices, invoice_path)):
-        queries.append(frame.writeStream.outputMode("complete")
-                            .option("checkpointLocation", os.path.join(checkpoint_root, name))
-                            .foreachBatch(_overwrite(path))
-                            .trigger(availableNow=True).start())
-    for q in queries:
-        q.awaitTermination()
+    query = (source.writeStream.option("checkpointLocation", checkpoint_root)
+                   .foreachBatch(lambda batch, version: merge_batch(batch, table_dir, version))
+                   .trigger(availableNow=True).start())
+    query.awaitTermination()
     return customer_table(spark, table_dir)
 
 
 def customer_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    spend = spark.read.parquet(os.path.join(table_dir, "spend"))
-    invoices = spark.read.parquet(os.path.join(table_dir, "invoices"))
-    return spend.join(invoices, "customer_id").select(
-        "customer_id", "last_invoice_date", F.col("frequency").cast("long").alias("frequency"), "monetary")
+    """The customers as of the last complete micro-batch."""
+    return read_parts(spark, os.path.join(table_dir, "customers"), _CUSTOMERS)
