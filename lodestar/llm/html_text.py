@@ -1,18 +1,19 @@
 """Main text of web pages, from containers that the pages of a host agree on.
 
 Each page looks for the innermost container that holds most of its text outside links
-and marked boilerplate, and votes for the outermost main or article element around it,
-so that headings and leads beside the running text stay. Without such an element it
-votes for the whole page. Votes are generalised paths of tags and classes, which Spark
-counts per host. Every page is then read again, keeping the blocks below its host's
-winning path; a page without that path keeps its own choice.
+and marked boilerplate. It votes for the outermost main or article element around it, or
+else for that container itself. Votes are generalised paths of tags and classes, which
+Spark counts per host. Every page is then read again, keeping the blocks below its host's
+winning path; a page without that path keeps its own choice. Headings and leads often
+stand beside the running text: what lies directly in an element around the container
+stays too, while menus and side columns have containers of their own.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ from lodestar.sources.tables import read_table
 
 #: A container must hold this share of a page's text to show where its article is.
 MAIN_SHARE = 0.7
+#: Containers nested deeper, as on broken pages, count as this one.
+DEEPEST = 64
 
 CONTAINERS = frozenset("body main article section div td".split())
 BLOCKS = CONTAINERS | frozenset(
@@ -47,6 +50,8 @@ _BOILERPLATE = re.compile(
 def text_blocks_of(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """(container path, text, characters in links) of every block outside boilerplate."""
     stack: list[tuple[str, tuple[str, ...], bool]] = [("", (), False)]  # tag, path, dropped
+    places: dict[str, list[int]] = defaultdict(list)  # where each tag is open in the stack
+    open_blocks: list[int] = []
     parts: list[str] = []
     linked = links = at = 0
 
@@ -55,6 +60,15 @@ def text_blocks_of(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         parts.clear()
         return text
 
+    def close(depth: int) -> None:
+        nonlocal links
+        for gone, _, _ in reversed(stack[depth:]):
+            places[gone].pop()
+            links -= gone == "a"
+            if gone in BLOCKS:
+                open_blocks.pop()
+        del stack[depth:]
+
     for m in _TOKEN.finditer(page):
         tag = (m[3] or "").lower()
         if m.start() > at and not stack[-1][2]:
@@ -70,30 +84,27 @@ def text_blocks_of(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         if not tag:
             continue
         if m[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                links -= sum(t == "a" for t, _, _ in stack[depth:])
-                del stack[depth:]
+            if places[tag]:
+                close(places[tag][-1])
             continue
         if tag in VOID:
             continue
         if tag in SELF_CLOSING or tag in BLOCKS:
             ends = tag if tag in SELF_CLOSING else "p"
-            depth = len(stack) - 1
-            while depth and stack[depth][0] not in BLOCKS:
-                depth -= 1
-            if depth and stack[depth][0] == ends:
-                links -= sum(t == "a" for t, _, _ in stack[depth:])
-                del stack[depth:]
+            if open_blocks and stack[open_blocks[-1]][0] == ends:
+                close(open_blocks[-1])
         _, path, dropped = stack[-1]
         names = [n for _, a, b, c in _NAMES.findall(m[4]) for n in (a or b or c).split()] if m[4] else []
         if tag not in ("html", "body", "main", "article"):
             dropped = dropped or tag in DROPPED or (tag == "header" and "article" not in " ".join(path)) \
                 or any(_BOILERPLATE.search(n) for n in names)
-        if tag in CONTAINERS:
+        if tag in CONTAINERS and len(path) < DEEPEST:
             kind = re.sub(r"[\d_-]+", "", names[0].lower()) if names else ""
             path = (*path, f"{tag}.{kind}" if kind else tag)
         links += tag == "a"
+        places[tag].append(len(stack))
+        if tag in BLOCKS:
+            open_blocks.append(len(stack))
         stack.append((tag, path, dropped))
     if at < len(page) and not stack[-1][2]:
         parts.append(page[at:])
@@ -102,8 +113,8 @@ def text_blocks_of(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
 
 
 def main_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> str | None:
-    """Path of the outermost main or article element around the innermost container with
-    most of the text outside links; empty, for the whole page, if there is none."""
+    """Path of the innermost container with most of the text outside links, or of the
+    outermost main or article element around it; None for a page without such text."""
     held: Counter = Counter()
     for path, text, linked in blocks:
         for depth in range(len(path) + 1):
@@ -111,8 +122,11 @@ def main_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> str | None:
     if not held[()]:
         return None
     inner = max((p for p, n in held.items() if n >= MAIN_SHARE * held[()]), key=lambda p: (len(p), held[p], p))
-    outer = next((depth for depth, name in enumerate(inner, 1) if name.split(".")[0] in ("main", "article")), 0)
-    return ">".join(inner[:outer])
+    return ">".join(inner[:_article_depth(inner) or len(inner)])
+
+
+def _article_depth(path: tuple[str, ...]) -> int:
+    return next((depth for depth, name in enumerate(path, 1) if name.split(".")[0] in ("main", "article")), 0)
 
 
 def extract(page: str | None, path: str | None) -> str:
@@ -121,8 +135,9 @@ def extract(page: str | None, path: str | None) -> str:
     for wanted in (path, main_path(blocks)):
         if wanted is not None:
             prefix = tuple(wanted.split(">")) if wanted else ()
-            if found := [text for own, text, _ in blocks if own[:len(prefix)] == prefix]:
-                return "\n\n".join(found)
+            around = () if _article_depth(prefix) else tuple(prefix[:depth] for depth in range(len(prefix)))
+            if any(own[:len(prefix)] == prefix for own, _, _ in blocks):
+                return "\n\n".join(text for own, text, _ in blocks if own[:len(prefix)] == prefix or own in around)
     return ""
 
 

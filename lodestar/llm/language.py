@@ -98,7 +98,8 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, n_lab
 
 def train_language(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Learn from at most ``sample`` rows of (doc_id, text, lang) with a language,
-    chosen by a hash of doc_id and read by one task. At least one is needed."""
+    chosen by a hash of doc_id and read by one task. Without any the model knows no
+    language."""
     chosen = docs.filter("doc_id IS NOT NULL AND lang IS NOT NULL").groupBy("doc_id").agg(F.min("lang").alias("label")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -124,7 +125,7 @@ def train_language(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageM
     found = rows.groupBy().applyInArrow(
         learn, "languages array<string>, logits binary, bias binary, temperature double, reject_below double").first()
     if found is None:
-        raise ValueError("no document with a language to learn from")
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32), 1.0, 0.0)
     n = len(found["languages"])
     return LanguageModel(list(found["languages"]), np.frombuffer(found["logits"], np.float32).reshape(-1, n),
                          np.frombuffer(found["bias"], np.float32), found["temperature"], found["reject_below"])
@@ -140,8 +141,11 @@ def _has_letter(block: TextBlock, texts: pa.Array) -> np.ndarray:
 
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score, accepted) for every row of ``docs``. Texts that are
-    null or have no letter get ``und`` with score 0. ``accepted`` is false where the
+    null or have no letter get ``und`` with score 0, as do all texts if the model knows no
+    language. ``accepted`` is false where the
     score is below the calibrated rejection score."""
+    if not model.languages:
+        return docs.select(F.col("doc_id").cast("long"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
     names = np.array([*model.languages, UNKNOWN], dtype=object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 from itertools import combinations
 
@@ -196,6 +197,29 @@ def test_headings_and_leads_beside_the_running_text_stay(spark):
     assert [r.text for r in found] == ["Title\n\nLead\n\n" + ("long text " * 50).strip()] * len(shells)
 
 
+def test_pages_built_of_divs_lose_their_menus_and_side_columns(spark):
+    article = "<h1>Title {0}</h1><p>Lead {0}</p><div class=text><p>" + "long text " * 50 + "</p></div>"
+    page = "<body><div class=top><a href=/>Home</a> Menu</div>{}<div class=right>Weather and more</div><div class=copy>(c) 2020</div></body>"
+    pages = [(i, f"http://h{i % 2}.example/{i}", page.format(("<div class=page>{}</div>" if i % 2 else "{}").format(article.format(i)))) for i in range(6)]
+    pages += [(6, "http://h0.example/6", None), (7, "http://h0.example/7", "<p>Other layout")]
+    found = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\n\nLead {i}\n\n" + ("long text " * 50).strip() for i in range(6)} | {6: "", 7: "Other layout"}
+    assert html_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_broken_pages_are_read_in_linear_time():
+    for tag in ("<b>", "<div>", "<p><a href=x>", "</i><i>"):
+        page, start = tag * (1_000_000 // len(tag)) + "end", time.monotonic()
+        assert html_text.extract(page, html_text.main_path(list(html_text.text_blocks_of(page)))) == "end"
+        assert time.monotonic() - start < 30, tag
+
+
+def test_without_languages_every_text_is_unknown(spark, docs, empty):
+    assert language.predict_language(empty, language.train_language(empty)).count() == 0
+    model = language.train_language(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert {tuple(r)[1:] for r in language.predict_language(docs, model).collect()} == {("und", 0.0, False)}
+
+
 def test_edit_fingerprints(docs, spark):
     a, b = "".join(rng.choice(list("abcdefgh "), 3000)), "".join(rng.choice(list("abcdefgh "), 3000))
     prints = edit_fingerprints.fingerprints([a, a, a[:1500] + "x" + a[1500:], b, ""])
