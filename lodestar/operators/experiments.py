@@ -8,16 +8,18 @@ for the tail probabilities.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodestar.functions import distributions as dist
 from lodestar.functions.columns import quoted
 from lodestar.functions.distributions import normal_score_sums
-from lodestar.functions.ranking import with_running_sums
+from lodestar.functions.ranking import with_row_number, with_running_sums
 from lodestar.operators import stats
 from lodestar.session import checkpoint
 
@@ -25,6 +27,10 @@ ARMS = ("a", "b")
 _REPORT = "e string, n_a bigint, n_b bigint, shapiro_p_a double, shapiro_p_b double, levene_p double, " \
           "test string, statistic double, p_value double, reject boolean"
 
+_DECISION = "e string, users_a bigint, users_b bigint, crossed bigint, split_p double, difference double, low double, high double, p_value double"
+#: Ranks that one window goes through.
+_RANGE = 100_000
+
 
 @F.pandas_udf(T.DoubleType())
 def _score_sum(first: pd.Series, last: pd.Series, n: pd.Series) -> pd.Series:
@@ -110,3 +116,60 @@ def arm_reports(events: DataFrame, by: str, arm: str, metric: str, a: str, b: st
 
     joined = moments.join(orders, "e", "left").join(spread, "e", "left")
     return joined.mapInPandas(report, _REPORT).withColumnRenamed("e", by)
+
+
+def _decision(r: dict, level: float) -> tuple:
+    """(split_p, difference, low, high, p_value) of one experiment."""
+    na, nb = int(r["users_a"]), int(r["users_b"])
+    split = dist.chi2_sf((na - nb) ** 2 / (na + nb), 1) if na + nb else None
+    if not na or not nb:
+        return split, None, None, None, None
+    difference = r["mean_b"] - r["mean_a"]
+    if min(na, nb) < 2 or all(r[f"min_{g}"] == r[f"max_{g}"] for g in ARMS):
+        return split, difference, None, None, None
+    # Equal values have no variance, whatever the rounding of their mean.
+    va, vb = (0.0 if r[f"min_{g}"] == r[f"max_{g}"] else r[f"var_{g}"] for g in ARMS)
+    found = stats.t_from_moments(nb, na, r["mean_b"], r["mean_a"], vb, va, equal_var=False)
+    half = dist.t_ppf((1 + level) / 2, found["df"]) * math.sqrt(va / na + vb / nb)
+    return split, difference, difference - half, difference + half, found["p_value"]
+
+
+def benjamini_hochberg(df: DataFrame, p: str, key: str) -> DataFrame:
+    """(key, adjusted_p) of all rows with a p-value: the least of ``p * n / rank`` over the
+    row's own rank and higher ones. The minimum runs over ranges of ranks, not one window."""
+    ranked = with_row_number(df.filter(F.col(p).isNotNull()).select(key, F.col(p).alias("_p")), [-F.col("_p"), F.col(key)], "_from_top")
+    ranked = checkpoint(ranked)
+    n = ranked.count()
+    scaled = ranked.withColumn("_scaled", F.least(F.col("_p") * n / (n - F.col("_from_top") + 1), F.lit(1.0))) \
+        .withColumn("_range", F.floor(F.col("_from_top") / _RANGE))
+    above = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = scaled.groupBy("_range").agg(F.min("_scaled").alias("_least")).select("_range", F.min("_least").over(above).alias("_above"))
+    own = F.min("_scaled").over(Window.partitionBy("_range").orderBy("_from_top"))
+    return scaled.join(ranges, "_range").select(key, F.least(own, "_above").alias("adjusted_p"))
+
+
+def scorecard(events: DataFrame, by: str, arm: str, user: str, metric: str, a: str, b: str, alpha: float = stats.ALPHA) -> DataFrame:
+    """For each value of ``by``: by how much does ``b`` change the mean ``metric`` per user
+    over ``a``, and is that more than chance when so many experiments are judged at once?
+
+    A user counts with the mean of their values, and not at all if seen in both arms. Events of
+    other arms or without a finite metric don't count. ``significant`` holds false discoveries
+    among all experiments to ``alpha`` (Benjamini and Hochberg).
+    """
+    value = quoted(metric).cast("double")
+    own_arm = F.when(quoted(arm) == a, "a").when(quoted(arm) == b, "b")
+    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) < float("inf"))
+    users = events.filter(quoted(by).isNotNull() & finite & own_arm.isNotNull()) \
+        .groupBy(quoted(by).alias("e"), quoted(user).alias("user")).agg(F.min(own_arm).alias("arm"), F.max(own_arm).alias("other"), F.avg(value).alias("x"))
+    single = F.when(F.col("arm") == F.col("other"), F.col("x"))
+    arms = users.groupBy("e").agg(F.count_if(F.col("arm") != F.col("other")).alias("crossed"), *[m for g in ARMS for m in _moments(single, g, "")]) \
+        .withColumnsRenamed({f"n_{g}": f"users_{g}" for g in ARMS})
+
+    def decide(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            rows = [(r["e"], r["users_a"], r["users_b"], r["crossed"], *_decision(r, 1 - alpha)) for r in part.to_dict("records")]
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in _DECISION.split(", ")], dtype=object)
+
+    decided = checkpoint(arms.mapInPandas(decide, _DECISION))
+    return decided.join(benjamini_hochberg(decided, "p_value", "e"), "e", "left") \
+        .withColumn("significant", F.col("adjusted_p") < alpha).withColumnRenamed("e", by)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.columns import Z_95, wilson_lower_bound
+from lodestar.functions.ranking import with_row_number
+from lodestar.session import checkpoint
 
 # Weights of the four review-age quartiles, newest first.
 TIME_WEIGHTS = (0.28, 0.26, 0.24, 0.22)
@@ -52,3 +54,18 @@ def time_weighted_rating(reviews: DataFrame, product: str = "asin", age: str = "
     weighted = sum(F.lit(w) * F.col(f"_m{i}") for i, w in enumerate(weights))
     return means.select(product, "reviews", "average_rating",
                         weighted.alias("time_weighted_rating"))
+
+
+def bayesian_ranking(reviews: DataFrame, product: str = "asin", rating: str = "overall", stars: int = 5) -> DataFrame:
+    """All products by the lower 95 % bound of their Bayesian average rating, which starts from
+    one rating of each kind: a few perfect ratings can't outrank many good ones. Only whole
+    ratings from 1 to ``stars`` count; ties go to the smaller product."""
+    counted = reviews.filter(F.col(rating).isin([float(k) for k in range(1, stars + 1)]))
+    kinds = counted.groupBy(product).agg(F.count("*").alias("reviews"), F.avg(rating).alias("average_rating"),
+                                         *[F.count_if(F.col(rating) == k).alias(f"n{k}") for k in range(1, stars + 1)])
+    moment = lambda power: sum(k ** power * (F.col(f"n{k}") + 1) for k in range(1, stars + 1)) / (F.col("reviews") + stars)
+    mean = moment(1)
+    score = mean - Z_95 * F.sqrt((moment(2) - mean * mean) / (F.col("reviews") + stars + 1))
+    scored = checkpoint(kinds.select(product, "reviews", "average_rating", score.alias("score")))
+    ranked = with_row_number(scored, [-F.col("score"), F.col(product)], "position")
+    return ranked.select(F.col("position").cast("int").alias("position"), product, "reviews", "average_rating", "score")

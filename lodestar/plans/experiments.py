@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.columns import guarded_corr
 from lodestar.operators import stats as st
-from lodestar.operators.experiments import arm_reports
+from lodestar.operators.experiments import arm_reports, scorecard
 from lodestar.sources import read_table
 
 
@@ -64,6 +64,13 @@ def ab_test_by_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return arm_reports(events, "experiment", "arm", "value", "A", "B")
 
 
+def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which experiments changed their metric per user, and by how much, with false
+    discoveries held to 5 % over all of them."""
+    events = read_table(spark, data_dir, "experiment_events").dropDuplicates(["event_id"])
+    return scorecard(events, "experiment", "arm", "user_id", "value", "A", "B")
+
+
 def test_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
     """Course ratings of learners who watched over 75% against under 25%."""
     df = read_table(spark, data_dir, "course_reviews")

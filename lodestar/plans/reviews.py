@@ -32,6 +32,21 @@ def review_ranking(spark: SparkSession, data_dir: str, k: int = 20,
     return result
 
 
+def product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All products, best first, by a cautious estimate of their average rating."""
+    return ra.bayesian_ranking(unique_reviews(spark, data_dir))
+
+
+PRODUCT_RANKING_SQL = """
+WITH r AS (SELECT DISTINCT ON (review_id) asin, overall FROM product_reviews),
+k AS (SELECT asin, count(*) AS reviews, avg(overall) AS average_rating, sum(overall) AS s, sum(overall * overall) AS q
+      FROM r WHERE overall IN (1, 2, 3, 4, 5) GROUP BY asin),
+m AS (SELECT *, (s + 15) / (reviews + 5) AS s1, (q + 55) / (reviews + 5) AS s2 FROM k),
+b AS (SELECT *, s1 - 1.959963984540054 * sqrt((s2 - s1 * s1) / (reviews + 6)) AS score FROM m)
+SELECT CAST(row_number() OVER (ORDER BY round(score, 12) DESC, asin) AS INTEGER) AS position, asin, reviews, average_rating, score FROM b
+"""
+
+
 def rating_time_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: review count, plain mean rating and time-weighted rating."""
     return ra.time_weighted_rating(unique_reviews(spark, data_dir)).select(

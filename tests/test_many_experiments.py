@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 
@@ -65,3 +67,37 @@ def test_sums_of_normal_scores(power):
     first, last = np.array([1, 1, 2500, 12, 28_000, 9]), np.array([n, 9000, 26_000, 12, n, 8])
     expected = [scores[a - 1:b].sum() for a, b in zip(first, last)]
     assert normal_score_sums(first, last, np.full(6, n), power) == pytest.approx(expected, abs=1e-8)
+
+
+def test_scorecard_equals_its_formulas(spark, monkeypatch):
+    """Experiments with and without an effect, users in both arms, equal values, and arms of one user or none."""
+    rng = np.random.default_rng(23)
+    rows = [(f"e{i:02}", "AB"[u % 2], u, float(rng.normal(u % 2 * (i % 3) * 0.5, 1))) for i in range(12) for u in range(60) for _ in range(rng.integers(1, 4))]
+    rows += [("e00", "A", 1, 9.0), ("e00", "A", 2, float("nan")), ("e00", "C", 3, 1.0), ("one", "A", 1, 1.0), ("one", "B", 2, 3.0), ("half", "B", 1, 1.0),
+             *[("flat", "AB"[u % 2], u, 0.1) for u in range(8)], *[("flat b", "AB"[u % 2], u, 0.1 * (u % 2 or u)) for u in range(8)]]
+    monkeypatch.setattr(experiments, "_RANGE", 4)
+    df = spark.createDataFrame(rows, "experiment string, arm string, user_id long, value double")
+    found = {r.experiment: r for r in experiments.scorecard(df, "experiment", "arm", "user_id", "value", "A", "B").collect()}
+    assert len(found) == 16 and found["e00"].crossed == 1 and found["e01"].crossed == 0
+    assert tuple(found["half"])[1:] == (0, 1, 0, pytest.approx(math.erfc(math.sqrt(0.5))), *[None] * 6)
+    assert tuple(found["one"])[5:] == (2.0, *[None] * 5) and tuple(found["flat"])[6:] == (None,) * 5
+    judged = {}
+    for name, row in found.items():
+        users = {}
+        for e, arm, user, value in rows:
+            if e == name and arm in "AB" and not math.isnan(value):
+                users.setdefault(user, []).append((arm, value))
+        a, b = ([np.mean([v for _, v in x]) for x in users.values() if {arm for arm, _ in x} == {g}] for g in "AB")
+        assert (row.users_a, row.users_b) == (len(a), len(b))
+        if a and b:
+            assert row.difference == pytest.approx(np.mean(b) - np.mean(a))
+        if row.p_value is not None:
+            error = math.sqrt(np.var(a, ddof=1) / len(a) + np.var(b, ddof=1) / len(b))
+            assert row.high - row.difference == pytest.approx(row.difference - row.low) and (row.low > 0 or row.high < 0) == (row.p_value < 0.05)
+            assert 1.9 < (row.high - row.difference) / error < 3.3
+            judged[name] = row.p_value
+    order = sorted(judged, key=judged.get)
+    for i, name in enumerate(order):
+        adjusted = min(1, *[judged[other] * len(order) / (j + 1) for j, other in enumerate(order) if j >= i])
+        assert found[name].adjusted_p == pytest.approx(adjusted) and found[name].significant == (adjusted < 0.05)
+    assert len(order) == 13 and {r.significant for r in found.values()} == {True, False, None}

@@ -31,6 +31,7 @@ CASES = [
     (personas.bin_equal_width, personas.PRICE_BANDS_SQL),
     (reviews.review_scores, reviews.REVIEW_SCORES_SQL),
     (reviews.review_ranking, reviews.REVIEW_RANKING_SQL),
+    (reviews.product_ranking, reviews.PRODUCT_RANKING_SQL),
     (reviews.rating_time_weighted, reviews.RATING_TIME_WEIGHTED_SQL),
     (movies.rating_matrix, movies.RATING_MATRIX_SQL),
     (movies.item_search, movies.ITEM_SEARCH_SQL),
