@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 from datetime import datetime, timedelta
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 from lodestar.operators import baskets
 from lodestar.operators import customers as cu
 from lodestar.operators.churn import churn_probabilities
+from lodestar.operators.returns import kept_goods, settle_cancellations
 from lodestar.session import checkpoint, checkpoint_dir
 from lodestar.sources import SCHEMAS, read_table, write_table
 from lodestar.sources.exchange import read_csv_set, write_csv_sets
 
+log = logging.getLogger(__name__)
+
 RFM_AS_OF = datetime(2023, 12, 24)
 
 
@@ -180,6 +184,21 @@ def invoice_year_exchange(spark: SparkSession, data_dir: str, year: int = 2023,
     return read_csv_set(spark, output, "year", year, SCHEMAS["invoice_lines"])
 
 
+def cancellation_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each invoice is worth after the cancellations that reverse parts of it. Logs how
+    many cancelled units match no purchase."""
+    settled = checkpoint(settle_cancellations(read_table(spark, data_dir, "invoice_lines")))
+    total = unmatched_cancellations(settled).agg(F.sum("cancelled").alias("cancelled"), F.sum("unmatched").alias("unmatched")).first()
+    log.info("%s of %s cancelled units match no purchase", total["unmatched"], total["cancelled"])
+    return kept_goods(settled)
+
+
+def unmatched_cancellations(settled: DataFrame) -> DataFrame:
+    """Cancelled units per product, and how many of them match no purchase."""
+    return settled.filter("is_cancelled").groupBy("stock_code").agg(
+        F.sum("units").alias("cancelled"), F.sum(F.col("units") - F.col("matched")).alias("unmatched"))
+
+
 def segments_at(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     """RFM segments as they stood at ``as_of``: only lines invoiced before it count."""
     lines = cu.clean_transactions(read_table(spark, data_dir, "invoice_lines"))
