@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT = "part string, folder string, version long"
@@ -30,10 +31,9 @@ def committed(spark: SparkSession, path: str, before: int | None = None) -> tupl
         return -1, {}
     if before is not None:
         log = log.filter(log["version"] < before)
-    version = log.agg({"version": "max"}).first()[0]
-    if version is None:
-        return -1, {}
-    return version, {r["part"]: r["folder"] for r in log.filter(log["version"] == version).collect()}
+    newest = log.groupBy("version").agg(F.map_from_entries(F.collect_list(F.struct("part", "folder"))).alias("parts")) \
+        .orderBy(F.desc("version")).first()
+    return (newest["version"], newest["parts"]) if newest else (-1, {})
 
 
 def write_version(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
@@ -48,7 +48,8 @@ def write_parts(df: DataFrame, path: str, part: str, changed: list, version: int
     """Replace the parts ``changed``, values of the column ``part``, by the rows of ``df``. The
     other parts stay as they were before ``version``, so a run may be repeated."""
     _, parts = committed(df.sparkSession, path, before=version)
-    folder = _write(df, path, "parquet", [part], {})
+    # One file for each part, but several for one that is far larger than the others.
+    folder = _write(df.hint("rebalance", F.col(part)), path, "parquet", [part], {})
     _commit(df.sparkSession, path, version, parts | {f"{part}={value}": os.path.join(folder, f"{part}={value}") for value in changed})
 
 

@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.columns import no_nulls
-from lodestar.session import checkpoint
 from lodestar.sources.tables import SCHEMAS
 from lodestar.sources.versions import read_parts, write_parts
 
-BUCKETS = 64
+#: A bucket should hold about as much as one file: raise this for tables of many gigabytes.
+BUCKETS = 16
 _INVOICES = "customer_id long, invoice string, last_invoice_date timestamp_ntz, total double"
 _CUSTOMERS = "customer_id long, last_invoice_date timestamp_ntz, frequency long, monetary double"
 
@@ -38,29 +38,31 @@ def merge_batch(lines: DataFrame, table_dir: str, version: int, buckets: int = B
     """Add new invoice lines to the invoice and customer tables below ``table_dir``."""
     spark = lines.sparkSession
     bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int").alias("bucket")
-    new = checkpoint(kept_lines(lines).groupBy("customer_id", "invoice").agg(
-        F.max("invoice_date").alias("last_invoice_date"), F.sum("total").alias("total")))
-    changed = [r["bucket"] for r in new.select(bucket).distinct().collect()]
+    lines = kept_lines(lines)
+    changed = [r["bucket"] for r in lines.select(bucket).distinct().collect()]
+    parts = [f"bucket={b}" for b in changed]
     invoices, customers = os.path.join(table_dir, "invoices"), os.path.join(table_dir, "customers")
-    known = read_parts(spark, invoices, _INVOICES, before=version, parts=[f"bucket={b}" for b in changed])
-    merged = checkpoint(known.unionByName(new).groupBy("customer_id", "invoice").agg(
-        F.max("last_invoice_date").alias("last_invoice_date"), F.sum("total").alias("total")))
+    known = read_parts(spark, invoices, _INVOICES, before=version, parts=parts)
+    new = lines.select("customer_id", "invoice", F.col("invoice_date").alias("last_invoice_date"), "total")
+    merged = known.unionByName(new).groupBy("customer_id", "invoice").agg(
+        F.max("last_invoice_date").alias("last_invoice_date"), F.sum("total").alias("total"))
     write_parts(merged.withColumn("bucket", bucket), invoices, "bucket", changed, version)
-    totals = merged.groupBy("customer_id").agg(F.max("last_invoice_date").alias("last_invoice_date"),
-                                               F.count("*").alias("frequency"), F.sum("total").alias("monetary"))
+    totals = read_parts(spark, invoices, _INVOICES, parts=parts).groupBy("customer_id").agg(
+        F.max("last_invoice_date").alias("last_invoice_date"), F.count("*").alias("frequency"), F.sum("total").alias("monetary"))
     write_parts(totals.withColumn("bucket", bucket), customers, "bucket", changed, version)
 
 
 def run(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_root: str,
-        files_per_batch: int = 1) -> DataFrame:
+        files_per_batch: int = 1, buckets: int = BUCKETS) -> DataFrame:
     """Process every file now in ``landing_dir`` (resuming from the
     checkpoints under ``checkpoint_root``) and return the customer table:
-    customer_id, last_invoice_date, frequency, monetary."""
+    customer_id, last_invoice_date, frequency, monetary. A table keeps the
+    number of ``buckets`` that it began with."""
     source = (spark.readStream.schema(SCHEMAS["invoice_lines"])
                    .option("maxFilesPerTrigger", files_per_batch)
                    .parquet(landing_dir))
     query = (source.writeStream.option("checkpointLocation", checkpoint_root)
-                   .foreachBatch(lambda batch, version: merge_batch(batch, table_dir, version))
+                   .foreachBatch(lambda batch, version: merge_batch(batch, table_dir, version, buckets))
                    .trigger(availableNow=True).start())
     query.awaitTermination()
     return customer_table(spark, table_dir)

@@ -59,13 +59,13 @@ def test_small_batches_write_few_files_and_may_be_repeated(spark, tmp_path):
         return spark.createDataFrame(rows, SCHEMAS["invoice_lines"])
 
     table = str(tmp_path)
-    invoice_rfm.merge_batch(batch(*[(c, f"a{c}", 1) for c in range(200)]), table, 0)
+    invoice_rfm.merge_batch(batch(*[(c, f"a{c}", 1) for c in range(200)]), table, 0, buckets=64)
     before = version_paths(spark, os.path.join(table, "customers"))
     for _ in range(2):  # as after a failure
-        invoice_rfm.merge_batch(batch((5, "a5", 3), (5, "b", 2), (5, "C9", 9)), table, 1)
+        invoice_rfm.merge_batch(batch((5, "a5", 3), (5, "b", 2), (5, "C9", 9)), table, 1, buckets=64)
     after = version_paths(spark, os.path.join(table, "customers"))
     assert len(before) == len(after) > 30 and len(set(after) - set(before)) == 1
     found = {r.customer_id: r[1:] for r in invoice_rfm.customer_table(spark, table).collect()}
     assert len(found) == 200 and found[5] == (datetime(2023, 1, 3), 2, 6.0) and found[6] == (datetime(2023, 1, 1), 1, 2.0)
-    invoice_rfm.merge_batch(batch(), table, 2)
+    invoice_rfm.merge_batch(batch(), table, 2, buckets=64)
     assert invoice_rfm.customer_table(spark, table).count() == 200
