@@ -104,10 +104,13 @@ def test_review_laws(spark, sf001):
 def test_lifetime_laws(spark, sf001):
     summary = lifetime.lifetime_summary(spark, sf001).toPandas()
     assert (summary.recency <= summary.t).all() and (summary.frequency > 1).all()
-    eov = lifetime.expected_order_value(spark, sf001).toPandas().merge(summary, on="customer_id")
+    eov = lifetime.expected_order_value(spark, sf001, p=3.0, q=4.0, v=20.0).toPandas().merge(summary, on="customer_id")
     pop = 3.0 * 20.0 / (4.0 - 1)
     lo, hi = np.minimum(eov.monetary, pop), np.maximum(eov.monetary, pop)
     assert ((eov.expected_average_profit >= lo - 1e-9) & (eov.expected_average_profit <= hi + 1e-9)).all()
+    model = lifetime.gamma_gamma_fit(spark, sf001).first()
+    fitted = lifetime.expected_order_value(spark, sf001).toPandas().merge(summary, on="customer_id")
+    assert model.q <= 1 < 2 * model.p + model.q and (fitted.expected_average_profit > fitted.monetary).all()
     params = lifetime.bgnbd_fit(spark, sf001).first()
     assert all(params[k] > 0 for k in ("r", "alpha", "a", "b"))
 
