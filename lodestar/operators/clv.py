@@ -149,9 +149,11 @@ def expected_purchases(model: BetaGeo, t: float, frequency: str = "frequency", r
     def expected(x: pd.Series, tx: pd.Series, big_t: pd.Series) -> pd.Series:
         x, tx, big_t = (s.to_numpy(dtype="float64") for s in (x, tx, big_t))
         z = t / (alpha + big_t + t)
-        hyp = _hyp2f1(r + x, b + x, a + b + x - 1, z)
-        first = (a + b + x - 1) / (a - 1) * (1 - ((alpha + big_t) / (alpha + big_t + t)) ** (r + x) * hyp)
-        second = 1 + np.where(x > 0, a / (b + x - 1) * ((alpha + big_t) / (alpha + tx)) ** (r + x), 0.0)
+        # Euler's transformation of the series in (r + x, b + x): its terms stay small for any count x.
+        hyp = _hyp2f1(np.full_like(x, a + b - 1 - r), np.full_like(x, a - 1), a + b + x - 1, z)
+        first = (a + b + x - 1) / (a - 1) * (1 - (1 - z) ** (a - 1) * hyp)
+        with np.errstate(over="ignore"):  # a customer who surely left: nothing more is expected
+            second = 1 + np.where(x > 0, a / (b + x - 1) * ((alpha + big_t) / (alpha + tx)) ** (r + x), 0.0)
         return pd.Series(first / second)
 
     return expected(F.col(frequency).cast("double"), F.col(recency).cast("double"), F.col(age).cast("double"))

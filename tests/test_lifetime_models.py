@@ -67,3 +67,18 @@ def test_order_values_are_fitted_unless_a_model_is_given(spark, sf0001):
 def test_a_search_without_an_end_is_an_error():
     with pytest.raises(ArithmeticError):
         clv.minimise(lambda x: (x[:, 0], np.ones_like(x)), np.zeros(1), max_steps=5)
+
+
+def test_expected_purchases_of_a_customer_with_very_many_invoices(spark):
+    model = clv.BetaGeo(r=2.0, alpha=3.0, a=1.5, b=4.0)
+    rows = spark.createDataFrame([(3, 20.0, 40.0), (50_000, 100.0, 100.0)], "frequency long, recency double, t double")
+    few, many = [r[0] for r in rows.select(clv.expected_purchases(model, 12)).collect()]
+
+    # The model's own integral for few purchases: the expected rate of those still active, by Fader, Hardie and Lee.
+    r, b, z = 2.0 + 3, 4.0 + 3, 12 / 55
+    series = sum(math.exp(math.lgamma(r + n) - math.lgamma(r) + math.lgamma(b + n) - math.lgamma(b)
+                          - math.lgamma(b + 0.5 + n) + math.lgamma(b + 0.5) - math.lgamma(n + 1)) * z ** n for n in range(200))
+    expected = (b + 0.5) / 0.5 * (1 - (43 / 55) ** r * series) / (1 + 1.5 / (b - 1) * (43 / 23) ** r)
+    assert few == pytest.approx(expected)
+    # About 500 purchases a week, and little chance to leave within the 12 weeks after so many.
+    assert 0 < many < 50_000 * 12 / 103
