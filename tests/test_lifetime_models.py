@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -82,3 +83,28 @@ def test_expected_purchases_of_a_customer_with_very_many_invoices(spark):
     assert few == pytest.approx(expected)
     # About 500 purchases a week, and little chance to leave within the 12 weeks after so many.
     assert 0 < many < 50_000 * 12 / 103
+
+
+@pytest.fixture(scope="module")
+def shop_with_a_house_account(spark, tmp_path_factory):
+    """Invoice lines made up for the test: 300 customers, and one account with 12,000 invoices."""
+    rng = np.random.default_rng(5)
+    start, lines = datetime(2022, 1, 3), []
+    for customer in range(300):
+        first = rng.uniform(0, 600)
+        days = first + rng.uniform(0, 1, rng.poisson(rng.gamma(1.5, 2)) + 1) * (700 - first) * rng.uniform(0.2, 1)
+        lines += [(customer, float(day)) for day in days]
+    lines += [(999, float(day)) for day in np.linspace(0, 715, 12_000)]
+    rows = [(str(i), "s", "d", 1, start + timedelta(days=day), round(5 + customer % 37 + i % 5 / 10, 2), customer, "k", start)
+            for i, (customer, day) in enumerate(lines)]
+    folder = str(tmp_path_factory.mktemp("shop"))
+    spark.createDataFrame(rows, "invoice string, stock_code string, description string, quantity long, invoice_date timestamp_ntz, "
+                                "price double, customer_id long, country string, loaded_at timestamp_ntz") \
+         .write.parquet(f"{folder}/invoice_lines.parquet")
+    return folder
+
+
+def test_customers_get_a_lifetime_value_beside_a_house_account(spark, shop_with_a_house_account):
+    values = lifetime.lifetime_value_segmentation(spark, shop_with_a_house_account).toPandas()
+    assert 999 in set(values.customer_id) and len(values) > 100
+    assert np.isfinite(values.clv).all() and (values.clv >= 0).all() and set(values.segment) == set("ABCD")
