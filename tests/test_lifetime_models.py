@@ -108,3 +108,9 @@ def test_customers_get_a_lifetime_value_beside_a_house_account(spark, shop_with_
     values = lifetime.lifetime_value_segmentation(spark, shop_with_a_house_account).toPandas()
     assert 999 in set(values.customer_id) and len(values) > 100
     assert np.isfinite(values.clv).all() and (values.clv >= 0).all() and set(values.segment) == set("ABCD")
+
+
+def test_the_holdout_check_covers_a_house_account(spark, shop_with_a_house_account):
+    check = lifetime.purchase_holdout_check(spark, shop_with_a_house_account).toPandas().sort_values("frequency")
+    assert check.frequency.iloc[-1] > 9_000 and check.mean_actual.iloc[-1] > 1_000
+    assert np.isfinite(check.mean_expected).all() and (check.mean_expected >= 0).all()
