@@ -159,29 +159,38 @@ def expected_purchases(model: BetaGeo, t: float, frequency: str = "frequency", r
     return expected(F.col(frequency).cast("double"), F.col(recency).cast("double"), F.col(age).cast("double"))
 
 
-def purchase_count_probabilities(model: BetaGeo, max_x: int, age: str = "t") -> Column:
-    """Array of P(X(T) = x) for x = 0..max_x under the fitted model, per row."""
+def expected_repeat_counts(ages: DataFrame, model: BetaGeo, highest: int, age: str = "t",
+                           customers: str = "customers") -> DataFrame:
+    """(frequency, expected): how many of the repeat ``customers`` of each age have made 2, 3, ...
+    ``highest`` purchases by the model, given that all of them made at least two.
+
+    Counts are taken in blocks, so memory doesn't grow with ``highest``."""
     r, alpha, a, b = model.r, model.alpha, model.a, model.b
-    lbeta = lambda p, q: math.lgamma(p) + math.lgamma(q) - math.lgamma(p + q)
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def probs(big_t: pd.Series) -> pd.Series:
-        tt = big_t.to_numpy(dtype="float64")
-        base = (alpha / (alpha + tt)) ** r
-        ratio = tt / (alpha + tt)
-        out = np.zeros((len(tt), max_x + 1))
-        cum = np.zeros(len(tt))
-        for x in range(max_x + 1):
-            coef = math.exp(math.lgamma(r + x) - math.lgamma(r) - math.lgamma(x + 1))
-            nb = coef * base * ratio ** x
-            p = math.exp(lbeta(a, b + x) - lbeta(a, b)) * nb
-            if x > 0:
-                p = p + math.exp(lbeta(a + 1, b + x - 1) - lbeta(a, b)) * (1 - base * cum)
-            cum = cum + coef * ratio ** x
-            out[:, x] = p
-        return pd.Series(list(out))
-
-    return probs(F.col(age).cast("double"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            big_t, n = (c.to_numpy(zero_copy_only=False).astype("float64")[:, None] for c in batch.columns)
+            base, ratio = (alpha / (alpha + big_t)) ** r, big_t / (alpha + big_t)
+            once = b / (a + b) * (r * base * ratio + a / b * (1 - base))
+            repeats = 1 - base - once
+            # Of the count before the block: log weights of the two distributions, share of lower counts.
+            log_coef, log_stay, below = math.log(r), math.log(b / (a + b)), base * (1 + r * ratio)
+            step = max(200_000 // len(n), 1)
+            for start in range(2, highest + 1, step):
+                x = np.arange(start, min(start + step, highest + 1), dtype="float64")
+                coef = log_coef + np.cumsum(np.log((r + x - 1) / x))
+                stay = log_stay + np.cumsum(np.log((b + x - 1) / (a + b + x - 1)))
+                bought = base * np.exp(coef) * ratio ** x
+                reached = below + np.cumsum(bought, axis=1)
+                more = np.maximum(1 - (reached - bought), 0.0)
+                p = np.exp(stay) * (bought + a / (b + x - 1) * more)
+                # A customer first seen on the last day has no time for more than the two purchases.
+                share = np.where(repeats > 0, p / np.where(repeats > 0, repeats, 1.0), x == 2)
+                yield pa.record_batch({"frequency": pa.array(x.astype("int32")), "expected": (n * share).sum(axis=0)})
+                log_coef, log_stay, below = coef[-1], stay[-1], reached[:, -1:]
+
+    parts = ages.select(age, customers).mapInArrow(run, "frequency int, expected double")
+    return parts.groupBy("frequency").agg(F.sum("expected").alias("expected"))
 
 
 @dataclass

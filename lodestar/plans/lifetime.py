@@ -127,14 +127,8 @@ def purchase_fit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     actual = summary.groupBy(F.col("frequency").cast("int").alias("frequency")).agg(F.count(F.lit(1)).alias("actual"))
     highest = actual.agg(F.max("frequency")).first()[0]
     # Customers of equal age share their probabilities: one row per age, not per customer.
-    ages = summary.groupBy("t").agg(F.count(F.lit(1)).alias("customers"))
-    probs = ages.select("customers", clv.purchase_count_probabilities(model, highest).alias("p"))
-    per_count = probs.select("customers", (1 - F.col("p")[0] - F.col("p")[1]).alias("repeats"),
-                             F.posexplode("p").alias("frequency", "prob")).filter("frequency >= 2")
-    # A customer first seen on the last day has no time for more than the two purchases.
-    share = F.when(F.col("repeats") > 0, F.col("prob") / F.col("repeats")) \
-             .otherwise((F.col("frequency") == 2).cast("double"))
-    expected = per_count.groupBy("frequency").agg(F.sum(F.col("customers") * share).alias("expected"))
+    ages = summary.groupBy("t").agg(F.count(F.lit(1)).alias("customers")).repartition(spark.sparkContext.defaultParallelism)
+    expected = clv.expected_repeat_counts(ages, model, highest)
     return expected.join(actual, "frequency", "left") \
                    .select("frequency", F.coalesce("actual", F.lit(0)).alias("actual"), "expected")
 

@@ -114,3 +114,19 @@ def test_the_holdout_check_covers_a_house_account(spark, shop_with_a_house_accou
     check = lifetime.purchase_holdout_check(spark, shop_with_a_house_account).toPandas().sort_values("frequency")
     assert check.frequency.iloc[-1] > 9_000 and check.mean_actual.iloc[-1] > 1_000
     assert np.isfinite(check.mean_expected).all() and (check.mean_expected >= 0).all()
+
+
+def test_expected_counts_of_repeat_customers(spark):
+    model = clv.BetaGeo(r=0.8, alpha=3.0, a=1.5, b=4.0)
+    ages = spark.createDataFrame([(0.0, 7), (10.0, 5), (90.0, 2)], "t double, customers long")
+    counts = dict(clv.expected_repeat_counts(ages, model, 300_000).collect())
+    lg, beta = math.lgamma, lambda p, q: math.lgamma(p) + math.lgamma(q) - math.lgamma(p + q)
+
+    def chance(x, t):
+        bought = [math.exp(lg(0.8 + j) - lg(0.8) - lg(j + 1)) * (3 / (3 + t)) ** 0.8 * (t / (3 + t)) ** j for j in range(x + 1)]
+        left = math.exp(beta(2.5, 3 + x) - beta(1.5, 4)) * (1 - sum(bought[:x])) if x else 0
+        return math.exp(beta(1.5, 4 + x) - beta(1.5, 4)) * bought[x] + left
+
+    given = lambda x, t: chance(x, t) / (1 - chance(0, t) - chance(1, t))
+    assert [counts[x] for x in (2, 3, 40)] == pytest.approx([7 * (x == 2) + 5 * given(x, 10) + 2 * given(x, 90) for x in (2, 3, 40)])
+    assert len(counts) == 299_999 and sum(counts.values()) == pytest.approx(14)
