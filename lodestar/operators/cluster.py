@@ -1,6 +1,6 @@
 """Clustering and principal components.
 
-- k-means: MLlib's distributed fit, then Lloyd passes in Spark until the
+- k-means: MLlib's spread-out first centres, then Lloyd passes in Spark until the
   partition is stable (every row at its nearest centre, every centre the
   mean of its rows), and clusters renumbered by their centres so the labels
   do not depend on the random start.
@@ -11,7 +11,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,22 +33,56 @@ def nearest_centre(features: list[str], centres: np.ndarray) -> Column:
     return F.array_min(F.array(*cands))
 
 
-def lloyd(df: DataFrame, features: list[str], centres: np.ndarray, max_iter: int = 1000) -> tuple[np.ndarray, float]:
-    """Lloyd passes until no centre moves; returns centres and inertia."""
+def _cluster_sums(df: DataFrame, features: list[str], starts: list[np.ndarray]) -> list[np.ndarray]:
+    """For each set of centres: rows, sum of squared distances and sum of every feature per
+    nearest centre. One pass serves all sets, and every task sends one array."""
+    ends = np.cumsum([len(c) for c in starts])
+    centres = np.concatenate(starts)
+    width = len(features) + 2
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(centres), width))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            far = (centres ** 2).sum(axis=1) - 2 * x @ centres.T
+            for end, own in zip(ends, starts):
+                first = end - len(own)
+                nearest = far[:, first:end].argmin(axis=1)
+                squares = ((x - own[nearest]) ** 2).sum(axis=1)
+                for j, values in enumerate([None, squares, *x.T]):
+                    total[first:end, j] += np.bincount(nearest, values, len(own))
+        yield pa.record_batch({"total": pa.array([total.ravel().tolist()], pa.list_(pa.float64()))})
+
+    vectors = df.select(*[quoted(f).cast("double").alias(f"x{j}") for j, f in enumerate(features)])
+    parts = vectors.mapInArrow(run, "total array<double>").collect()
+    total = sum((np.array(r["total"]) for r in parts), np.zeros(centres.shape[0] * width)).reshape(-1, width)
+    return np.split(total, ends[:-1])
+
+
+def lloyd_each(df: DataFrame, features: list[str], starts: list[np.ndarray],
+               max_iter: int = 10_000) -> list[tuple[np.ndarray, float]]:
+    """Lloyd passes from each set of centres until none of its centres moves; centres and
+    inertia per set. All sets that still move share a pass over the rows."""
+    done: dict[int, tuple[np.ndarray, float]] = {}
+    moving = dict(enumerate(starts))
     for _ in range(max_iter):
-        best = nearest_centre(features, centres)
-        rows = (df.withColumn("_b", best)
-                  .groupBy(F.col("_b.i").alias("i"))
-                  .agg(F.count(F.lit(1)).alias("n"), F.sum("_b.d2").alias("ss"),
-                       *[F.avg(quoted(f)).alias(f"m{j}") for j, f in enumerate(features)]).collect())
-        new = centres.copy()
-        for r in rows:
-            new[r["i"]] = [r[f"m{j}"] for j in range(len(features))]
-        inertia = float(sum(r["ss"] for r in rows))
-        if np.allclose(new, centres, rtol=0, atol=1e-12):
-            return centres, inertia
-        centres = new
-    raise ArithmeticError(f"cluster centres still move after {max_iter} passes")
+        if not moving:
+            break
+        for i, sums in zip(list(moving), _cluster_sums(df, features, list(moving.values()))):
+            centres, n = moving[i], sums[:, :1]
+            new = np.where(n > 0, sums[:, 2:] / np.maximum(n, 1), centres)
+            if np.allclose(new, centres, rtol=0, atol=1e-12):
+                done[i] = moving.pop(i), float(sums[:, 1].sum())
+            else:
+                moving[i] = new
+    if moving:
+        raise ArithmeticError(f"cluster centres still move after {max_iter} passes")
+    return [done[i] for i in range(len(starts))]
+
+
+def lloyd(df: DataFrame, features: list[str], centres: np.ndarray, max_iter: int = 10_000) -> tuple[np.ndarray, float]:
+    """Lloyd passes until no centre moves; returns centres and inertia."""
+    return lloyd_each(df, features, [centres], max_iter)[0]
 
 
 def canonical_order(centres: np.ndarray) -> np.ndarray:
@@ -54,11 +91,20 @@ def canonical_order(centres: np.ndarray) -> np.ndarray:
     return centres[order]
 
 
+def kmeans_each(df: DataFrame, features: list[str], ks: list[int], seed: int = 1) -> list[tuple[np.ndarray, float]]:
+    """Centres and inertia of a stable partition for every number of clusters in ``ks``.
+
+    MLlib chooses the first centres; the passes to the stable partition are shared by all ``ks``."""
+    def start(k: int) -> np.ndarray:
+        model = mo.fit(KMeans(k=k, seed=seed, maxIter=1), df, features)
+        return np.array([np.asarray(c) for c in model.stages[-1].clusterCenters()])
+
+    starts = mo.in_parallel([lambda k=k: start(k) for k in ks], workers=4)
+    return [(canonical_order(centres), inertia) for centres, inertia in lloyd_each(df, features, starts)]
+
+
 def kmeans(df: DataFrame, features: list[str], k: int, seed: int = 1) -> tuple[np.ndarray, float]:
-    model = mo.fit(KMeans(k=k, seed=seed, maxIter=100, tol=1e-9), df, features)
-    centres = np.array([np.asarray(c) for c in model.stages[-1].clusterCenters()])
-    centres, inertia = lloyd(df, features, centres)
-    return canonical_order(centres), inertia
+    return kmeans_each(df, features, [k], seed)[0]
 
 
 def assign(df: DataFrame, features: list[str], centres: np.ndarray, name: str = "cluster") -> DataFrame:

@@ -111,8 +111,7 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, k_max: int = 29, knee_from:
                  knee_to: int = 19) -> DataFrame:
     """Inertia for k = 1..k_max and the Kneedle elbow over [knee_from, knee_to]."""
     scaled = min_max_patients(spark, data_dir)
-    fits = mo.in_parallel([(lambda k=k: cl.kmeans(scaled, PATIENT_FEATURES, k)) for k in range(2, k_max + 1)],
-                          workers=4)
+    fits = cl.kmeans_each(scaled, PATIENT_FEATURES, list(range(2, k_max + 1)))
     inertia = {1: cl.total_sum_of_squares(scaled, PATIENT_FEATURES)}
     centres = {}
     for k, (c, i) in zip(range(2, k_max + 1), fits):
