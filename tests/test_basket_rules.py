@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from lodestar.operators.baskets import basket_rules
+from lodestar.operators.baskets import basket_rules, frequent_sets
 
 
 def test_rules_equal_a_search_of_all_sets(spark):
@@ -35,3 +35,12 @@ def test_a_set_exactly_on_the_border_counts(spark):
     rules = basket_rules(spark.createDataFrame(rows, "invoice string, code string"), "invoice", "code", 0.01).collect()
     assert {(r.antecedent[0], r.consequent) for r in rules} == {("a", "b"), ("b", "a")}
     assert basket_rules(spark.createDataFrame(rows[:0], "invoice string, code string"), "invoice", "code").count() == 0
+
+
+def test_sets_are_counted_over_all_blocks_of_baskets(spark):
+    kinds = [[0, 1, 2, 3], [0, 1, 2], [3], [2, 1]]
+    sets = spark.range(25_003, numPartitions=1).selectExpr(f"element_at(array({', '.join(f'array{tuple(k)}' for k in kinds).replace(',)', ')')}), int(id % 4) + 1) items")
+    found = frequent_sets(sets, 4, 6_251)
+    assert found == {(0,): 12_502, (1,): 18_752, (2,): 18_752, (3,): 12_502, (0, 1): 12_502, (0, 2): 12_502, (1, 2): 18_752,
+                     (0, 1, 2): 12_502, (0, 3): 6_251, (1, 3): 6_251, (2, 3): 6_251, (0, 1, 3): 6_251, (0, 2, 3): 6_251,
+                     (1, 2, 3): 6_251, (0, 1, 2, 3): 6_251}
