@@ -11,6 +11,7 @@ from lodestar.operators import encode as en
 from lodestar.operators import evaluate as ev
 from lodestar.operators.neighbours import nearest_neighbours
 from lodestar.plans.profiling import PATIENT_FEATURES
+from lodestar.session import checkpoint
 from lodestar.sources import read_table
 
 SPEND = ["tv", "radio", "newspaper"]
@@ -122,7 +123,7 @@ def grid_search(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: int =
     pred = (F.col("_pos") * 2 > F.col("rank")).cast("long")
     per_fold = cum.groupBy(F.col("rank").alias("k"), "fold").agg(
         F.avg((pred == F.col("actual")).cast("double")).alias("acc"))
-    per_k = per_fold.groupBy("k").agg(F.avg("acc").alias("mean_accuracy"))
+    per_k = checkpoint(per_fold.groupBy("k").agg(F.avg("acc").alias("mean_accuracy")))
     best = per_k.orderBy(F.col("mean_accuracy").desc(), F.col("k")).first()
     return per_k.select(F.col("k").cast("int").alias("k"), "mean_accuracy",
                         (F.col("k") == F.lit(best["k"] if best else -1)).alias("best"))

@@ -89,6 +89,37 @@ def test_the_share_of_compared_pairs_falls_with_more_rows(spark, monkeypatch):
     assert shares[1] < 0.8 * shares[0]
 
 
+def test_queries_meet_a_falling_share_of_the_rows(spark, monkeypatch):
+    """Counted from the choice that each region makes for each block of reference rows."""
+    shares, compared = [], neighbours._compared
+    for n in (500, 8000):
+        calls = []
+        monkeypatch.setattr(neighbours, "_compared", lambda *given: calls.append(given) or compared(*given))
+        x = np.random.default_rng(1).normal(size=(n, 8))
+        cols = [f"f{i}" for i in range(8)]
+        df = spark.createDataFrame(pd.DataFrame(x, columns=cols).assign(id=range(n)))
+        assert nearest_neighbours(df, df, "id", cols, 5).count() == 5 * n
+        pairs = 0
+        for own, _, blocks, _, start, wanted, *_ in calls:
+            region = start([r.asDict() for r in own.collect()])
+            pairs += sum(len(wanted(region, b.asDict())) * b["size"] for b in blocks.collect())
+        shares.append(pairs / n ** 2)
+    assert len(calls) == 2 and shares[1] < 0.8 * shares[0], shares
+
+
+def test_a_crowded_cell_is_shared_by_several_regions(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 16)
+    monkeypatch.setattr(neighbours, "REGION", 32)
+    x, ids = _points(300, 3, 6)
+    x[:150] = x[7]
+    df = spark.createDataFrame(pd.DataFrame(x, columns=["a", "b", "c"]).assign(id=ids))
+    got = nearest_neighbours(df, df, "id", ["a", "b", "c"], 5).toPandas()
+    got = got.sort_values(["qid", "rank"]).groupby("qid")["rid"].apply(list).to_dict()
+    d2 = ((x[:, None, :] - x[None, :, :]) ** 2).sum(-1)
+    for qi in range(len(x)):
+        assert got[int(ids[qi])] == [int(ids[j]) for j in sorted(range(len(x)), key=lambda j: (d2[qi, j], ids[j]))[:5]]
+
+
 def _groups(spark):
     rng = np.random.default_rng(11)
     rows = [("a", float(v)) for v in rng.normal(10, 2, 60)] + [("b", float(v)) for v in rng.normal(11, 2, 45)]
