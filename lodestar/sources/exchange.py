@@ -21,13 +21,21 @@ _FORMAT = {
 }
 #: A file with line breaks inside fields is read by one task, so files end here.
 ROWS_A_FILE = 1_000_000
+#: Spark's name for the folder of rows without a value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_csv_sets(df: DataFrame, path: str, name: str, part: Column) -> None:
     """Write ``df`` as one CSV data set per value of ``part``, to the folders ``<path>/<name>=<value>``.
     All data sets of an earlier run are replaced."""
-    df.withColumn(name, part).write.mode("overwrite").partitionBy(name).options(**_FORMAT) \
-        .option("maxRecordsPerFile", ROWS_A_FILE).csv(path)
+    sets = df.withColumn(name, part)
+    values = [r[name] for r in sets.select(name).distinct().collect()]
+    sets.limit(0).write.mode("overwrite").partitionBy(name).options(**_FORMAT).csv(path)
+    for value in values:
+        # Written together, every task would first have to sort its rows by data set, all of them in memory.
+        folder = f"{name}={NO_VALUE if value is None else value}"
+        sets.filter(F.col(name).eqNullSafe(F.lit(value))).drop(name).write.options(**_FORMAT) \
+            .option("maxRecordsPerFile", ROWS_A_FILE).csv(os.path.join(path, folder))
 
 
 def read_csv_set(spark: SparkSession, path: str, name: str, value: object, schema: T.StructType) -> DataFrame:

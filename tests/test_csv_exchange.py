@@ -46,3 +46,13 @@ def test_a_second_run_replaces_the_first(spark, tmp_path):
     assert back(spark, [("new", 1, 1.0, datetime(2022, 5, 1), "")], path)[0][0] == "new"
     with pytest.raises(AnalysisException):
         read_csv_set(spark, path, "year", 2021, SCHEMA).collect()
+
+
+def test_rows_need_not_be_sorted_by_data_set(spark, tmp_path, monkeypatch):
+    """A writer that deals rows to folders sorts them first, so it may get none."""
+    writer, dealt = type(spark.range(1).write), []
+    partition_by = writer.partitionBy
+    monkeypatch.setattr(writer, "partitionBy", lambda self, *names: dealt.append(self._df.count()) or partition_by(self, *names))
+    rows = [(str(y), 1, 1.0, datetime(y, 5, 1), "") for y in (2021, 2022, 2022)]
+    assert sorted(back(spark, rows, str(tmp_path / "sets"))) == rows
+    assert sum(dealt) == 0
