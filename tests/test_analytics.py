@@ -120,6 +120,19 @@ def test_a_crowded_cell_is_shared_by_several_regions(spark, monkeypatch):
         assert got[int(ids[qi])] == [int(ids[j]) for j in sorted(range(len(x)), key=lambda j: (d2[qi, j], ids[j]))[:5]]
 
 
+def test_a_task_gets_a_bounded_share_of_the_reference_rows(spark, monkeypatch):
+    cols = [f"f{i}" for i in range(8)]
+    df = spark.createDataFrame(pd.DataFrame(np.random.default_rng(3).normal(size=(4000, 8)), columns=cols).assign(id=range(4000)))
+    search = lambda: nearest_neighbours(df, df, "id", cols, 5).toPandas().sort_values(["qid", "rank"], ignore_index=True)
+    whole, met, calls = search(), neighbours._met, []
+    monkeypatch.setattr(neighbours, "BLOCK", 64)
+    monkeypatch.setattr(neighbours, "SLICE", 800)
+    monkeypatch.setattr(neighbours, "_met", lambda *given: calls.append(met(*given)) or calls[-1])
+    pd.testing.assert_frame_equal(search(), whole)
+    largest = calls[-1].filter("turn = 1").groupBy("region").agg(F.sum("size").alias("held")).agg(F.max("held")).first()[0]
+    assert largest < 2 * neighbours.SLICE
+
+
 def _groups(spark):
     rng = np.random.default_rng(11)
     rows = [("a", float(v)) for v in rng.normal(10, 2, 60)] + [("b", float(v)) for v in rng.normal(11, 2, 45)]
