@@ -119,52 +119,93 @@ class RecurrentModel:
         rng = np.random.default_rng(11)
         rand = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
         words_, classes = np.log(frequency[:HEAD] + 0.5), frequency[:HEAD].reshape(CLASSES, -1).sum(axis=1)
-        return cls({"embed": rand(HEAD + 1, 2 * HIDDEN), "state": rand(HIDDEN, 2 * HIDDEN),
+        both = lambda rows: np.ascontiguousarray(rand(rows, 2, HIDDEN).transpose(1, 0, 2))  # for gates and for candidates
+        return cls({"embed": both(HEAD + 1), "state": both(HIDDEN),
                     "class": rand(HIDDEN, CLASSES + 1), "class_bias": np.log(np.append(classes, frequency[HEAD]) + 0.5).astype(np.float32),
                     "word": rand(CLASSES, HIDDEN, CLASS_WORDS), "word_bias": words_.reshape(CLASSES, -1).astype(np.float32)})
 
-    def step(self, last: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        a = self.p["embed"][last] + h @ self.p["state"]
-        z, g = 1 / (1 + np.exp(-a[:, :HIDDEN])), np.tanh(a[:, HIDDEN:])
-        return h + z * (g - h), z, g
+    def into_gates(self, last: np.ndarray) -> np.ndarray:
+        """What each last word brings into gates (0) and candidates (1)."""
+        return np.take(self.p["embed"], last, axis=1)
+
+    @staticmethod
+    def next_state(a: np.ndarray, h: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+        """The state after ``h``. ``a``, what goes into gates and candidates, is replaced by their values."""
+        z, g = a
+        z *= 0.5
+        np.tanh(a, out=a)  # the logistic function of x is (1 + tanh(x / 2)) / 2
+        z += 1
+        z *= 0.5
+        out = np.subtract(g, h, out=out)
+        out *= z
+        out += h
+        return out
+
+    def step(self, last: np.ndarray, h: np.ndarray) -> np.ndarray:
+        a = self.into_gates(last)
+        a += h @ self.p["state"]
+        return self.next_state(a, h)
 
     def log_probabilities(self, h: np.ndarray, target: np.ndarray, slopes: dict | None = None) -> np.ndarray:
         """Natural log probability of each target id given its state. With ``slopes``,
         their gradients are added there, and that of the states is kept as ``h``."""
         p = self.p
+        order = np.argsort((target // CLASS_WORDS).astype(np.int16), kind="stable")
+        target = target[order]
         of = target // CLASS_WORDS
-        logits = h @ p["class"] + p["class_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        e = np.exp(logits)
-        total = e.sum(axis=1)
-        rows = np.arange(len(target))
-        out = logits[rows, of] - np.log(total)
+        cuts = np.searchsorted(of, np.arange(CLASSES + 1)).tolist()
+        own = np.ones((len(order), HIDDEN + 1), np.float32)  # the last one takes in the biases
+        own[:, :HIDDEN] = h[order]
+        classes = np.vstack([p["class"], p["class_bias"]]).T @ own.T
+        found = _log_softmax(classes, of, slopes is not None)
+        # Words are compared with those of their class only; all classes share the other operations.
+        parts = [(c, slice(*cuts[c:c + 2])) for c in range(CLASSES) if cuts[c] < cuts[c + 1]]
+        weights = np.concatenate([p["word"], p["word_bias"][:, None]], axis=1).transpose(0, 2, 1).copy()
+        inside = np.empty((CLASS_WORDS, cuts[-1]), np.float32)
+        for c, part in parts:
+            np.matmul(weights[c], own[part].T, out=inside[:, part])
+        found[:cuts[-1]] += _log_softmax(inside, target[:cuts[-1]] % CLASS_WORDS, slopes is not None)
+        out = np.empty_like(found)
+        out[order] = found
         if slopes is not None:
-            d = e / total[:, None]
-            d[rows, of] -= 1
-            slopes["class"], slopes["class_bias"] = h.T @ d, d.sum(axis=0)
-            slopes["h"] = d @ p["class"].T
-            slopes["word"], slopes["word_bias"] = np.zeros_like(p["word"]), np.zeros_like(p["word_bias"])
-        order = np.argsort(of.astype(np.int16), kind="stable")
-        cuts = np.searchsorted(of[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
-            at = order[cuts[c]:cuts[c + 1]]
-            if not len(at):
-                continue
-            own, word = h[at], target[at] - c * CLASS_WORDS
-            logits = own @ p["word"][c] + p["word_bias"][c]
-            logits -= logits.max(axis=1, keepdims=True)
-            e = np.exp(logits)
-            total, rows = e.sum(axis=1), np.arange(len(at))
-            out[at] += logits[rows, word] - np.log(total)
-            if slopes is not None:
-                d = e / total[:, None]
-                d[rows, word] -= 1
-                slopes["word"][c], slopes["word_bias"][c] = own.T @ d, d.sum(axis=0)
-                slopes["h"][at] += d @ p["word"][c].T
+            d, back = classes @ own, classes.T @ p["class"].T
+            slopes["class"], slopes["class_bias"] = d[:, :-1].T, d[:, -1]
+            d = np.zeros_like(weights)
+            for c, part in parts:
+                np.matmul(inside[:, part], own[part], out=d[c])
+                back[part] += inside[:, part].T @ weights[c, :, :-1]
+            slopes["word"], slopes["word_bias"] = d[:, :, :-1].transpose(0, 2, 1), d[:, :, -1]
+            slopes["h"] = np.empty_like(back)
+            slopes["h"][order] = back
         return out
 
 
+def _log_softmax(logits: np.ndarray, target: np.ndarray, slopes: bool) -> np.ndarray:
+    """Log probability of the target in each column. With ``slopes``, ``logits`` then hold the gradients of its negative."""
+    columns = np.arange(len(target))
+    logits -= logits.max(axis=0)
+    out = logits[target, columns]
+    np.exp(logits, out=logits)
+    total = logits.sum(axis=0)
+    if slopes:
+        logits /= total
+        logits[target, columns] -= 1
+    return out - np.log(total)
+
+
+def _summed_by_word(slopes: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words among ``inputs`` and the sums of their ``slopes``, of gates and of candidates."""
+    order = np.argsort(inputs, kind="stable")
+    used, first = np.unique(inputs[order], return_index=True)
+    rows = np.concatenate([slopes[0][order], slopes[1][order]], axis=1)
+    # Half of all words are in the last class; rows of one word are added faster by a product.
+    total = np.empty((len(used), 2 * HIDDEN), np.float32)
+    total[-1] = np.ones(len(rows) - first[-1], np.float32) @ rows[first[-1]:]
+    if len(used) > 1:
+        total[:-1] = np.add.reduceat(rows[:first[-1]], first[:-1], axis=0)
+    return used, total.reshape(-1, 2, HIDDEN).transpose(1, 0, 2)
+
+
 def train_network(model: RecurrentModel, squares: dict[str, np.ndarray], ids: np.ndarray, end: int) -> None:
     """Truncated backpropagation over the token ids of many texts, each closed by ``end``.
     The texts are read once, as parallel streams; states restart at each text. The
@@ -173,40 +214,51 @@ def train_network(model: RecurrentModel, squares: dict[str, np.ndarray], ids: np
     length = -(-len(ids) // (STREAMS * WINDOW)) * WINDOW
     stream = np.full(STREAMS * length, end, np.int16)
     stream[:len(ids)] = ids
-    stream = stream.reshape(STREAMS, length).T
-    real = (np.arange(STREAMS * length) < len(ids)).reshape(STREAMS, length).T
+    stream = np.ascontiguousarray(stream.reshape(STREAMS, length).T)
+    real = np.ascontiguousarray((np.arange(STREAMS * length) < len(ids)).reshape(STREAMS, length).T)
     h, last = np.zeros((STREAMS, HIDDEN), np.float32), np.full(STREAMS, end, np.int16)
+    before, after = np.empty((2, WINDOW, STREAMS, HIDDEN), np.float32)
     for at in range(0, length, WINDOW):
         target, counted = stream[at:at + WINDOW], real[at:at + WINDOW].ravel()
+        counted = slice(None) if counted.all() else np.flatnonzero(counted)
         inputs = np.vstack([last, target[:-1]])
-        going = (inputs != end)[:, :, None]
-        seen = []
+        going = np.repeat((inputs != end).astype(np.float32)[:, :, None], HIDDEN, axis=2)
+        gates = model.into_gates(inputs)
         for t in range(WINDOW):
-            h = h * going[t]
-            new, z, g = model.step(inputs[t], h)
-            seen.append((h, z, g, new))
-            h = new
+            np.multiply(h, going[t], out=before[t])
+            a = gates[:, t]
+            a += before[t] @ p["state"]
+            h = model.next_state(a, before[t], after[t])
         slopes: dict[str, np.ndarray] = {}
-        model.log_probabilities(np.concatenate([s[3] for s in seen])[counted], target.ravel()[counted], slopes)
+        model.log_probabilities(after.reshape(-1, HIDDEN)[counted], target.ravel()[counted], slopes)
         from_output = np.zeros((WINDOW * STREAMS, HIDDEN), np.float32)
         from_output[counted] = slopes.pop("h")
         from_output = from_output.reshape(WINDOW, STREAMS, HIDDEN)
-        back, gates = np.zeros_like(h), np.empty((WINDOW, STREAMS, 2 * HIDDEN), np.float32)
+        # How the new state depends on what goes into gates and candidates; then the slopes of both.
+        z, g = gates
+        kept = 1 - z
+        into = np.stack([(g - before) * z * kept, z * (1 - g * g)])
+        back, state = np.zeros_like(h), p["state"].transpose(0, 2, 1).copy()
         for t in reversed(range(WINDOW)):
-            before, z, g, _ = seen[t]
-            d = from_output[t] + back
-            gates[t, :, :HIDDEN] = d * (g - before) * z * (1 - z)
-            gates[t, :, HIDDEN:] = d * z * (1 - g * g)
-            back = (d * (1 - z) + gates[t] @ p["state"].T) * going[t]
-        slopes["state"] = np.concatenate([s[0] for s in seen]).T @ gates.reshape(-1, 2 * HIDDEN)
-        order = np.argsort(inputs.ravel(), kind="stable")
-        used, first = np.unique(inputs.ravel()[order], return_index=True)
-        slopes["embed"] = np.zeros_like(p["embed"])
-        slopes["embed"][used] = np.add.reduceat(gates.reshape(-1, 2 * HIDDEN)[order], first, axis=0)
+            d, own = from_output[t], into[:, t]
+            d += back
+            own *= d
+            d *= kept[t]
+            by_gate, by_candidate = own @ state
+            d += by_gate
+            d += by_candidate
+            back = np.multiply(d, going[t], out=d)
+        into = into.reshape(2, -1, HIDDEN)
+        slopes["state"] = before.reshape(-1, HIDDEN).T @ into
+        used, embed = _summed_by_word(into, inputs.ravel())
         for k, slope in slopes.items():
-            slope /= STREAMS
+            slope = slope / STREAMS
             squares[k] += slope * slope
             p[k] -= RATE * slope / np.sqrt(squares[k])
+        embed /= STREAMS  # words that did not occur have no slope
+        own = squares["embed"][:, used] + embed * embed
+        squares["embed"][:, used] = own
+        p["embed"][:, used] -= RATE * embed / np.sqrt(own)
         last = target[-1]
 
 
@@ -226,6 +278,23 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"tokens": [tokens], "state": [(total / tokens).astype(np.float32).tobytes()]})
 
 
+def _encoded(docs: DataFrame, known: Vocabulary) -> DataFrame:
+    """The token ids of the texts, each closed by an end token, in pieces by the round (turn) that learns from them.
+    They are kept, because every pass needs them and texts take several times their space."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, starts = _tokens(batch.column("text"))
+            ids = known.find(hashes)[0].astype(np.int16)
+            turn = np.repeat(batch.column("turn").to_numpy(), np.diff(starts))
+            for i in range(ROUNDS):
+                own = ids[turn == i]
+                for a in range(0, len(own), _TRAINED_TOKENS):
+                    yield pa.record_batch({"turn": [i], "ids": [own[a:a + _TRAINED_TOKENS].tobytes()]})
+
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS))
+    return checkpoint(docs.select(turn.alias("turn"), "text").mapInArrow(run, "turn long, ids binary"))
+
+
 def train_language_model(docs: DataFrame, vocabulary: Vocabulary) -> RecurrentModel:
     """Train on every row of ``docs`` (doc_id, text), in parallel."""
     end = int(vocabulary.find(np.array([END]))[0][0])
@@ -244,11 +313,12 @@ def train_language_model(docs: DataFrame, vocabulary: Vocabulary) -> RecurrentMo
             own, waiting, n, tokens = state.copy(), [], 0, 0
             model, squares = RecurrentModel(_named(own[0], shapes)), _named(own[1], shapes)
             for batch in batches:
-                waiting.append(known.find(_tokens(batch.column("text"))[0])[0].astype(np.int16))
-                n, tokens = n + len(waiting[-1]), tokens + len(waiting[-1])
-                if n >= _TRAINED_TOKENS:
-                    train_network(model, squares, np.concatenate(waiting), end)
-                    waiting, n = [], 0
+                for ids in batch.column("ids"):
+                    waiting.append(np.frombuffer(ids.as_buffer(), np.int16))
+                    n, tokens = n + len(waiting[-1]), tokens + len(waiting[-1])
+                    if n >= _TRAINED_TOKENS:
+                        train_network(model, squares, np.concatenate(waiting), end)
+                        waiting, n = [], 0
             if n:
                 train_network(model, squares, np.concatenate(waiting), end)
             if tokens:
@@ -256,10 +326,10 @@ def train_language_model(docs: DataFrame, vocabulary: Vocabulary) -> RecurrentMo
         return run
 
     schema, copies = "tokens long, state binary", max(1, vocabulary.tokens // COPY_TOKENS)
-    turn = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS))
+    encoded = _encoded(docs, known)
     for i in range(PASSES * ROUNDS):
-        trained = docs.filter(turn == i % ROUNDS).select("text").coalesce(copies).mapInArrow(trainer(state), schema)
-        if copies > _MERGES:
+        trained = encoded.filter(F.col("turn") == i % ROUNDS).select("ids").coalesce(copies).mapInArrow(trainer(state), schema)
+        if copies > 4 * _MERGES:  # fewer, of less than 1 MB each, are averaged directly
             trained = trained.repartition(_MERGES).mapInArrow(_average, schema)
         for mean in _average(iter(trained.toArrow().to_batches())):
             state = np.frombuffer(mean.column("state")[0].as_buffer(), np.float32).reshape(state.shape)
@@ -278,7 +348,7 @@ def network_scores(ids: np.ndarray, starts: np.ndarray, end: int, model: Recurre
         states, targets, owners, rows = [], [], [], 0
         running = np.searchsorted(-steps, -np.arange(steps[0]), side="left")  # documents longer than t
         for t, n in enumerate(running):
-            h, _, _ = model.step(last[:n], h[:n])
+            h = model.step(last[:n], h[:n])
             last = ids[first[:n] + t]
             states.append(h)
             targets.append(last)

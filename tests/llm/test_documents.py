@@ -168,6 +168,14 @@ def test_language_model_is_a_distribution(docs, rows):
     assert len(scores) == len(rows) and all(r.n_known == r.n_tokens and r.score < 0 for r in scores)
 
 
+def test_language_model_keeps_every_token_between_passes(docs):
+    v = language_model.read_vocabulary(language_model.count_tokens(docs))
+    kept = np.concatenate([np.frombuffer(r.ids, np.int16) for r in language_model._encoded(docs, v).collect()])
+    expected = np.zeros(language_model.HEAD + 1, int)
+    np.add.at(expected, v.ids, v.counts)
+    assert len(kept) == v.tokens and (np.bincount(kept, minlength=len(expected)) == expected).all()
+
+
 def test_language_model_learns_from_every_document(spark):
     """Only the last 300 of 3,300 documents, in the order of their hashed ids, have two words that alternate."""
     ids = [r.id for r in spark.range(3300).orderBy(F.xxhash64("id"), "id").collect()]
